@@ -68,9 +68,18 @@ def file_name(path: Column | str) -> Column:
     return F.regexp_extract(_col(path), r"([^/]*)$", 1)
 
 
+# Characters whose locale-independent lower case, taken one code point at a
+# time, differs from Java's string lower-casing: capital I with dot above
+# (which Java expands to two code points) and capital sigma (which Java turns
+# into a final sigma at the end of a word).
+PER_CODE_POINT_LOWER = {"\u0130": "i", "\u03a3": "\u03c3"}
+
+
 def lower_code_points(text: Column | str) -> Column:
-    """Lower-case a string; Spark maps each character independently of locale."""
-    return F.lower(_col(text))
+    """Lower-case each code point on its own, independent of locale and context."""
+    src = "".join(PER_CODE_POINT_LOWER)
+    dst = "".join(PER_CODE_POINT_LOWER.values())
+    return F.lower(F.translate(_col(text), src, dst))
 
 
 def sorted_code_points(text: Column | str) -> Column:

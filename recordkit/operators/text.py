@@ -24,9 +24,10 @@ def tokenize(lines: DataFrame, text_col: str = "line", *, lowercase: bool = Fals
     punctuation stays attached and an empty token never occurs. With
     ``position_col`` the 1-based index of the token in its line is added.
     """
-    toks = tx.tokens(text_col)
-    if lowercase:
-        toks = F.transform(toks, lambda t: F.lower(t))
+    # Lower-casing never creates or removes a separator, so the whole line is
+    # lower-cased once instead of each token.
+    source = tx.lower_code_points(text_col) if lowercase else F.col(text_col)
+    toks = tx.tokens(source)
     if position_col:
         return (lines.select(*keep, F.posexplode(toks).alias("_pos", token_col))
                 .withColumn(position_col, (F.col("_pos") + 1).cast("int"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.operators import graph, ordering
+from recordkit.plans import sql_parts as sp
 from recordkit.operators import text as tops
 from recordkit.sinks import write_text
 from recordkit.sources import distinct_lines, read_key_value, read_landing, read_lines
@@ -99,3 +100,36 @@ def citation_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = _pairs(spark, tables_dir)
     target = most_cited(pairs, 1).select(F.col("cited").alias("target"))
     return graph.hops_to_target(pairs.distinct(), "citing", "cited", target, "patent", "hops")
+
+
+# -- reference SQL (DuckDB, tables registered as views) ---------------------------
+
+_LINES = f"with l as ({sp.distinct_lines('citation_lines')})"
+
+CITATION_INVERSION_SQL = f"""{_LINES},
+p as (select split_part(line, ',', 1) as citing,
+             case when strpos(line, ',') > 0 then substr(line, strpos(line, ',') + 1) else '' end
+             as cited from l)
+select cited, list(citing order by citing) as citers from p group by cited"""
+
+_VALID = f"""{_LINES},
+s as (select string_split(line, ',') as f from l),
+t as (select regexp_replace(f[1], '^[ "]+|[ "]+$', '', 'g') as a,
+             regexp_replace(f[2], '^[ "]+|[ "]+$', '', 'g') as b from s where len(f) = 2),
+v as (select cast(a as bigint) as citing, cast(b as bigint) as cited from t
+      where regexp_full_match(a, '[0-9]+') and regexp_full_match(b, '[0-9]+'))"""
+
+TOP_CITED_SQL = f"""{_VALID},
+c as (select cited, count(*) as citations from v group by cited)
+select cast(row_number() over (order by citations desc, cited) as integer) as rank, cited, citations
+from c order by citations desc, cited limit 10"""
+
+DEGREES_SQL = f"""{_VALID}, e as (select distinct citing, cited from v),
+o as (select citing as patent, count(*) as out_degree from e group by 1),
+i as (select cited as patent, count(*) as in_degree from e group by 1)
+select patent, coalesce(out_degree, 0) as out_degree, coalesce(in_degree, 0) as in_degree
+from o full outer join i using (patent)"""
+
+CO_CITATION_SQL = f"""{_VALID}, e as (select distinct citing, cited from v)
+select x.cited as a, y.cited as b, count(*) as together
+from e x join e y on x.citing = y.citing and x.cited < y.cited group by 1, 2"""

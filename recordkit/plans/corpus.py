@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.functions import text as tx
+from recordkit.plans import sql_parts as sp
 from recordkit.operators import ordering
 from recordkit.operators import text as tops
 from recordkit.sinks import write_text
@@ -234,3 +235,73 @@ def run_text_file_ingest(spark: SparkSession, input_path: str, output: str,
     result = files_table(distinct_lines(read_landing(spark, input_path)), path_regex)
     result.write.mode("overwrite").parquet(output)
     return result
+
+
+# -- reference SQL (DuckDB, tables registered as views) ---------------------------
+
+_LINES = f"with l as ({sp.distinct_lines('corpus_lines')})"
+
+WORD_COUNTS_SQL = f"""{_LINES}
+select word, count(*) as count from (select unnest({sp.TOKENS}) as word from l) group by word"""
+
+LOWERCASE_WORD_COUNTS_SQL = f"""{_LINES}
+select word, count(*) as count
+from (select unnest({sp.TOKENS.replace('(line,', '(lower(line),')}) as word from l) group by word"""
+
+TOKEN_STREAM_SQL = f"""{_LINES}, t as (select path, "offset", {sp.TOKENS} as toks from l)
+select path, "offset", cast(unnest(generate_series(1, len(toks))) as integer) as pos,
+       unnest(toks) as token
+from t"""
+
+BIGRAM_COUNTS_SQL = f"""{_LINES}, t as (select {sp.TOKENS} as toks from l),
+i as (select toks, unnest(generate_series(1, len(toks) - 1)) as i from t where len(toks) > 1)
+select toks[i] as first, toks[i + 1] as second, count(*) as count from i group by 1, 2"""
+
+DOCUMENT_FREQUENCY_SQL = f"""{_LINES},
+t as (select {sp.file_name()} as doc, unnest({sp.TOKENS.replace('(line,', '(lower(line),')}) as word
+      from l)
+select word, count(distinct doc) as docs, count(*) as tokens from t group by word"""
+
+TOP_WORDS_PER_FILE_SQL = f"""{_LINES},
+c as (select path, word, count(*) as count
+      from (select path, unnest({sp.TOKENS}) as word from l) group by path, word),
+r as (select *, cast(row_number() over (partition by path order by count desc, word) as integer)
+                as rank from c)
+select path, rank, word, count from r where rank <= 3"""
+
+CORPUS_FILE_STATS_SQL = f"""{_LINES}
+select path, count(*) as lines, count(*) filter (where len({sp.TOKENS}) = 0) as blank_lines,
+       sum(len({sp.TOKENS})) as tokens, sum(strlen(line) + 1) as bytes,
+       cast(max(length(line)) as integer) as max_chars
+from l group by path"""
+
+INVERTED_INDEX_SQL = f"""{_LINES},
+t as (select {sp.file_name()} as doc, unnest({sp.TOKENS.replace('(line,', '(lower(line),')}) as word
+      from l),
+c as (select word, doc, count(*) as count from t group by word, doc)
+select word, list(struct_pack(doc := doc, count := count) order by doc) as postings
+from c group by word"""
+
+ANAGRAM_GROUPS_SQL = f"""{_LINES}, t as (select unnest({sp.TOKENS}) as word from l)
+select array_to_string(list_sort(string_split(word, '')), '') as sorted_key,
+       list(word order by word) as words
+from t group by 1"""
+
+LARGEST_ANAGRAM_GROUPS_SQL = f"""{_LINES},
+t as (select distinct unnest({sp.TOKENS}) as word from l),
+k as (select array_to_string(list_sort(string_split(word, '')), '') as sorted_key, word from t),
+g as (select sorted_key, count(*) as n_words, list(word order by word) as words
+      from k group by sorted_key)
+select cast(row_number() over (order by n_words desc, sorted_key) as integer) as rank,
+       sorted_key, n_words, words
+from g order by n_words desc, sorted_key limit 10"""
+
+HEAVY_HITTER_WORDS_SQL = f"""{_LINES},
+c as (select word, count(*) as count from (select unnest({sp.TOKENS}) as word from l) group by word)
+select word, count as est_count from c where count >= 0.001 * (select sum(count) from c)"""
+
+INGESTED_FILES_SQL = f"""{_LINES}
+select path, cast(strlen(string_agg(line || chr(10), '' order by "offset")) as bigint) as length,
+       count(*) as line_count, min(landed_at) as landed_at,
+       string_agg(line || chr(10), '' order by "offset") as content
+from l where regexp_full_match(path, '^.*txt$') group by path"""

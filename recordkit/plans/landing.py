@@ -37,3 +37,10 @@ def run_landing_duplicate_removal(spark: SparkSession, input_path: str, output:
     result = remove_copies(read_landing(spark, input_path))
     result.write.mode("overwrite").parquet(output)
     return result
+
+
+# -- reference SQL (DuckDB, tables registered as views) ---------------------------
+
+CORPUS_COPIES_SQL = """select path, "offset", any_value(line) as line, min(landed_at) as landed_at,
+       count(*) as copies
+from corpus_lines group by path, "offset\""""

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordkit.functions import text as tx
+from recordkit.plans import sql_parts as sp
 from recordkit.sinks import write_routed
 from recordkit.sources import distinct_lines, read_landing, read_lines
 
@@ -73,7 +75,7 @@ def domain_addresses(lines: DataFrame) -> DataFrame:
 
     ``reason`` is NULL for a good address, else why it was rejected.
     """
-    addr = F.lower(F.regexp_replace("line", r"^\s+|\s+$", ""))
+    addr = tx.lower_code_points(F.regexp_replace("line", r"^\s+|\s+$", ""))
     at_count = F.size(F.split(addr, "@")) - 1
     local = F.substring_index(addr, "@", 1)
     host = F.substring_index(addr, "@", -1)
@@ -101,3 +103,25 @@ def run_mail_count_by_domain(spark: SparkSession, input_path: str, output: str)
     checked.where(F.col("reason").isNotNull()).select("path", "offset", "line", "reason") \
         .write.mode("overwrite").parquet(f"{output.rstrip('/')}/_rejects")
     return result
+
+
+# -- reference SQL (DuckDB, tables registered as views) ---------------------------
+
+_FIRST_DOT = f"""with l as ({sp.distinct_lines('mail_lines')}),
+k as (select line as address, strpos(line, '@') - 1 as a, strpos(line, '.') - 1 as d from l),
+p as (select substring(address, a + 2, d - a - 1) as provider, address from k where a < d)"""
+
+PROVIDER_COUNTS_SQL = f"""{_FIRST_DOT}
+select provider, address, count(*) as count from p group by provider, address"""
+
+PROVIDER_DISTINCT_SQL = f"""{_FIRST_DOT}
+select provider, count(distinct address) as addresses, count(*) as lines from p group by provider"""
+
+DOMAIN_COUNTS_SQL = f"""with l as ({sp.distinct_lines('mail_lines')}),
+a as (select lower(regexp_replace(line, '^\\s+|\\s+$', '', 'g')) as address from l),
+s as (select address, split_part(address, '@', 1) as local,
+             split_part(address, '@', 2) as host,
+             len(string_split(address, '@')) - 1 as ats from a),
+g as (select address, split_part(host, '.', 1) as provider from s
+      where ats = 1 and local <> '' and host <> '')
+select provider, address, count(*) as count from g where provider <> '' group by 1, 2"""

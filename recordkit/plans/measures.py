@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from recordkit.functions import numbers, text as tx
+from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
 from recordkit.operators import ordering
 from recordkit.sinks import write_text, write_with_rejects
@@ -135,3 +136,39 @@ def top_clicks_keep_ties(spark: SparkSession, tables_dir: str, n: int = 3) -> Da
     top = clicks.orderBy(F.desc("clicks"), F.desc("line"), "path", "offset").limit(n)
     asc = Window.orderBy("clicks", "line", F.desc("path"), F.desc("offset"))
     return top.select(F.row_number().over(asc).cast("int").alias("rank"), "clicks", "line")
+
+
+# -- reference SQL (DuckDB, tables registered as views) ---------------------------
+
+_PARSED = f"""with l as ({sp.distinct_lines('measure_lines')}),
+p as (select path, "offset", line, {sp.FIELDS} as parts from l),
+f as (select *, parts[1] as key, parts[2] as raw, len(parts) >= 2 as wide from p)"""
+
+DEPT_MAX_SQL = f"""{_PARSED}, v as (select key, {sp.parse_int('raw', 'bigint')} as v from f where wide)
+select key as dept, greatest(max(v), 0) as max_value from v where v is not null group by key"""
+
+DEPT_TRUE_MAX_SQL = f"""{_PARSED}, v as (select key, {sp.parse_int('raw', 'bigint')} as v from f where wide)
+select key as dept, max(v) as max_value from v where v is not null group by key"""
+
+KEY_MEANS_SQL = f"""{_PARSED}, v as (select key, {sp.parse_double('raw')} as v from f where wide)
+select key, avg(v) as mean, count(v) as n from v where v is not null group by key"""
+
+MEASURE_KEY_STATS_SQL = f"""{_PARSED}, v as (select key, {sp.parse_double('raw')} as v from f where wide)
+select key, count(v) as n, count(*) filter (where v is null) as rejected, sum(v) as sum_value,
+       min(v) as min_value, max(v) as max_value, avg(v) as mean_value
+from v group by key"""
+
+_CLICKS = f"""{_PARSED},
+c as (select path, "offset", line, {sp.parse_int('raw')} as clicks from f where wide)"""
+
+TOP_CLICKS_SQL = f"""{_CLICKS},
+best as (select clicks, max(line) as line from c where clicks is not null group by clicks
+         order by clicks desc limit 3)
+select cast(row_number() over (order by clicks) as integer) as rank, clicks, line from best"""
+
+TOP_CLICKS_WITH_TIES_SQL = f"""{_CLICKS},
+best as (select * from c where clicks is not null
+         order by clicks desc, line desc, path, "offset" limit 3)
+select cast(row_number() over (order by clicks, line, path desc, "offset" desc) as integer) as rank,
+       clicks, line
+from best"""

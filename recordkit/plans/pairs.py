@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.functions import numbers, text as tx
+from recordkit.plans import sql_parts as sp
 from recordkit.operators import ordering
 from recordkit.sinks import write_text
 from recordkit.sources import distinct_lines, read_landing, read_lines
@@ -105,3 +106,29 @@ def pair_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good.groupBy("first").agg(F.count(F.lit(1)).alias("n"),
                                      F.min("second").alias("min_second"),
                                      F.max("second").alias("max_second"))
+
+
+# -- reference SQL (DuckDB, tables registered as views) ---------------------------
+
+_LINES = f"with l as ({sp.distinct_lines('pair_lines')})"
+
+INTEGER_SORT_SQL = f"""{_LINES},
+v as (select path, "offset", line,
+             {sp.parse_int("string_split_regex(regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]+$', ''), '[ \\t]+')[1]")}
+             as value from l)
+select row_number() over (order by value, path, "offset") as rank, value, line
+from v where value is not null"""
+
+_PAIRS = f"""{_LINES}, t as (select path, "offset", {sp.TOKENS} as toks from l),
+p as (select path, "offset", {sp.parse_int('toks[1]')} as first,
+             {sp.parse_int('toks[2]')} as second_v, toks[2] as second_raw from t where len(toks) > 0),
+k as (select path, "offset", first, coalesce(second_v, 0) as second from p
+      where first is not null and (second_raw is null or second_v is not null))"""
+
+SECONDARY_SORT_SQL = f"""{_PAIRS}
+select first, second, row_number() over (partition by first order by second, path, "offset") as pos
+from k"""
+
+PAIR_GROUP_SUMMARY_SQL = f"""{_PAIRS}
+select first, count(*) as n, min(second) as min_second, max(second) as max_second
+from k group by first"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.functions import numbers, text as tx
+from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
 from recordkit.operators import ordering
 from recordkit.sinks import write_routed, write_text
@@ -207,3 +208,70 @@ def search_index_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _searches(spark, tables_dir).withColumn(
         "band", agg.assign_band("search_index", INDEX_BOUNDS))
     return s.groupBy("band", "gender").agg(F.count(F.lit(1)).alias("n"))
+
+
+# -- reference SQL (DuckDB, tables registered as views) ---------------------------
+
+_ACCOUNTS = f"""with l as ({sp.distinct_lines('account_lines')}),
+p as (select {sp.FIELDS} as f from l where len({sp.FIELDS}) >= 5)"""
+
+ACCOUNT_METRICS_SQL = f"""{_ACCOUNTS}
+select 'follower' as metric, f[1] as name, f[3] as value from p
+union all select 'friend', f[1], f[4] from p
+union all select 'statuses', f[1], f[5] from p"""
+
+ACCOUNT_METRIC_SUMMARY_SQL = f"""{_ACCOUNTS},
+m as (select 'follower' as metric, f[3] as value from p
+      union all select 'friend', f[4] from p union all select 'statuses', f[5] from p),
+v as (select metric, {sp.parse_int('value', 'bigint')} as v from m)
+select metric, count(v) as n, count(*) filter (where v is null) as unparsed, min(v) as min_value,
+       max(v) as max_value, avg(v) as mean_value
+from v group by metric"""
+
+TOP_FOLLOWERS_SQL = f"""{_ACCOUNTS},
+b as (select f[1] as name, max({sp.parse_int('f[3]', 'bigint')}) as followers from p
+      where {sp.parse_int('f[3]', 'bigint')} is not null group by f[1])
+select cast(row_number() over (order by followers desc, name) as integer) as rank, name, followers
+from b order by followers desc, name limit 10"""
+
+_SCORES = f"""with l as ({sp.distinct_lines('score_lines')}),
+p as (select path, "offset", line,
+             string_split(regexp_replace(line, '(<tab>)+$', ''), '<tab>') as f from l),
+c as (select path, "offset", line, f[1] as name, {sp.parse_int('f[2]')} as age, f[3] as gender,
+             {sp.parse_int('f[4]')} as score, len(f) as n from p),
+ok as (select *, case when age <= 20 then 0 when age <= 50 then 1 else 2 end as band
+       from c where n = 4 and age is not null and score is not null)"""
+
+BANDED_TOP_SCORERS_SQL = f"""{_SCORES},
+r as (select *, row_number() over (partition by band, gender order by score desc, name, age) as k
+      from ok)
+select band, gender, name, age, score from r where k = 1"""
+
+SCORE_BAND_STATS_SQL = f"""{_SCORES}
+select band, gender, count(*) as n, avg(score) as mean_score from ok group by band, gender"""
+
+SCORE_QUARANTINE_SQL = f"""{_SCORES}
+select path, "offset", line,
+       case when n <> 4 then 'field_count' when age is null then 'age'
+            when score is null then 'score' when name = '' then 'name' end as reason
+from c"""
+
+_SEARCHES = f"""with l as ({sp.distinct_lines('search_lines')}),
+p as (select path, "offset", {sp.FIELDS} as f from l),
+ok as (select path, "offset", f[1] as name, f[2] as gender, {sp.parse_int('f[3]')} as search_index
+       from p where len(f) >= 3 and {sp.parse_int('f[3]')} is not null)"""
+
+TOP_SEARCH_SQL = f"""{_SEARCHES},
+r as (select *, row_number() over (partition by gender order by search_index desc, name) as k
+      from ok)
+select gender, name, search_index as max_index from r where k = 1"""
+
+SEARCH_TOP3_SQL = f"""{_SEARCHES},
+r as (select *, cast(row_number() over (partition by gender
+                     order by search_index desc, name, path, "offset") as integer) as rank from ok)
+select gender, rank, name, search_index from r where rank <= 3"""
+
+SEARCH_BANDS_SQL = f"""{_SEARCHES}
+select case when search_index <= 20 then 0 when search_index <= 50 then 1 else 2 end as band,
+       gender, count(*) as n
+from ok group by 1, 2"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.functions import numbers, text as tx
+from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
 from recordkit.sinks import write_with_rejects
 from recordkit.sources import distinct_lines, read_landing, read_lines
@@ -62,3 +63,25 @@ def salary_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (agg.range_envelope(parsed, ["company", "experience"], "low", "high",
                                count_col="n")
             .select("company", "experience", "low", "high", "n"))
+
+
+# -- reference SQL (DuckDB, tables registered as views) ---------------------------
+
+_PARSED = f"""with l as ({sp.distinct_lines('salary_lines')}),
+p as (select {sp.FIELDS} as parts from l),
+r as (select parts[1] as company, parts[2] as experience, parts[3] as rng, len(parts) as n from p),
+s as (select company, experience, n, strpos(rng, '-') as dash,
+             regexp_replace(split_part(rng, '-', 1), '[^0-9]', '', 'g') as lo,
+             regexp_replace(substr(rng, strpos(rng, '-') + 1), '[^0-9]', '', 'g') as hi from r),
+ok as (select company, experience, try_cast(lo as integer) as low, try_cast(hi as integer) as high
+       from s where n >= 3 and dash > 0 and lo <> '' and hi <> ''
+         and try_cast(lo as integer) is not null and try_cast(hi as integer) is not null)"""
+
+SALARY_RANGES_SQL = f"""{_PARSED}
+select experience, min(low) as low, max(high) as high,
+       min(low) || '-' || max(high) || 'k' as range_text
+from ok group by experience"""
+
+SALARY_BY_COMPANY_SQL = f"""{_PARSED}
+select company, experience, min(low) as low, max(high) as high, count(*) as n
+from ok group by company, experience"""

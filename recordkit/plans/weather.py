@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.functions import numbers, text as tx
+from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
 from recordkit.sinks import write_with_rejects
 from recordkit.sources import Slice, distinct_lines, read_landing, read_lines
@@ -174,3 +175,73 @@ def station_temperature_trend(spark: SparkSession, tables_dir: str,
         F.regr_slope("mean_temp", F.col("year").cast("double")).alias("slope"),
         F.regr_intercept("mean_temp", F.col("year").cast("double")).alias("intercept"))
     return fit.where(F.col("years") >= min_years)
+
+
+# -- reference SQL (DuckDB, tables registered as views) ---------------------------
+
+def _slice_int(start: int, length: int) -> str:
+    return (f"(case when length(line) >= {start + length - 1} then "
+            f"{sp.parse_int(f'trim(substring(line, {start}, {length}))')} end)")
+
+
+_READINGS = f"""with l as ({sp.distinct_lines('weather_lines')}),
+r as (select path, "offset", line, landed_at,
+             substring({sp.file_name()}, 6, 5) as station,
+             {_slice_int(1, 4)} as year, {_slice_int(6, 2)} as month, {_slice_int(9, 2)} as day,
+             {_slice_int(12, 2)} as hour, {_slice_int(15, 5)} as temperature,
+             {_slice_int(21, 5)} as dew_point
+      from l)"""
+
+STATION_MEANS_SQL = f"""{_READINGS},
+v as (select station, sum(temperature) as s, count(*) as n from r
+      where temperature is not null and temperature <> -9999 group by station)
+select station, cast(case when s >= 0 then s // n else -((-s) // n) end as integer) as mean_temp, n
+from v"""
+
+YEARLY_MAX_SQL = f"""{_READINGS}
+select station, year, max(temperature) as max_temp, count(*) as n from r
+where year is not null and temperature is not null and temperature <> -9999
+group by station, year"""
+
+DAILY_MEANS_SQL = f"""{_READINGS},
+d as (select station, temperature,
+             cast(try_strptime(printf('%04d-%02d-%02d', year, month, day), '%Y-%m-%d') as date)
+             as day_date
+      from r where year is not null and month is not null and day is not null)
+select station, day_date as day, avg(temperature) as mean_temp, count(*) as n from d
+where day_date is not null and temperature is not null and temperature <> -9999
+group by station, day_date"""
+
+MONTHLY_EXTREMES_SQL = f"""{_READINGS}
+select station, year, month,
+       min(temperature) filter (where temperature <> -9999) as min_temp,
+       max(temperature) filter (where temperature <> -9999) as max_temp,
+       min(dew_point) filter (where dew_point <> -9999) as min_dew,
+       max(dew_point) filter (where dew_point <> -9999) as max_dew
+from r where year is not null and month is not null and temperature is not null
+  and dew_point is not null
+group by station, year, month"""
+
+MISSING_RATE_SQL = f"""{_READINGS},
+c as (select station, count(*) as lines, count(*) filter (where temperature is null) as rejected,
+             count(*) filter (where temperature = -9999) as missing from r group by station)
+select *, case when lines - rejected > 0 then missing / (lines - rejected) end as missing_share
+from c"""
+
+LANDING_LAG_SQL = f"""{_READINGS},
+o as (select landed_at,
+             try_strptime(printf('%04d-%02d-%02d %02d', year, month, day, hour), '%Y-%m-%d %H')
+             as obs
+      from r where landed_at is not null and year is not null and month is not null
+        and day is not null and hour is not null)
+select cast(landed_at as date) as landing_day, count(*) as lines,
+       count(*) filter (where landed_at - obs > interval 24 hours) as stale
+from o where obs is not null group by 1"""
+
+TEMPERATURE_TREND_SQL = f"""{_READINGS},
+a as (select station, year, avg(temperature) as mean_temp from r
+      where year is not null and temperature is not null and temperature <> -9999
+      group by station, year)
+select station, cast(count(*) as integer) as years, regr_slope(mean_temp, year) as slope,
+       regr_intercept(mean_temp, year) as intercept
+from a group by station having count(*) >= 3"""
