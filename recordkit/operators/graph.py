@@ -100,42 +100,61 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, node_col: str = "node",
-             score_col: str = "score", damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 300) -> DataFrame:
+             score_col: str = "score", damping: float = 0.85, tol: float = 1e-10,
+             max_iter: int = 500) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
     Solves ``r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) + D/N)`` where
     ``D`` is the total score of vertices without out-edges, iterating until
     the L1 change falls below ``tol``. Self-loops are dropped; their vertices
-    stay. Each iteration joins the rank table to the edge list on the source
-    and aggregates on the target.
+    stay. Each iteration reads the rank table once (joined to the out-edges),
+    aggregates on the receiving node and checkpoints the result, so the plan
+    never grows; one small aggregate then yields both the change and the next
+    dangling mass.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u != v").distinct()
     nodes = nodes_of(edges, src, dst, "u")
     n = nodes.count()
     out_deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("out"))
-    base = nodes.join(out_deg, "u", "left").select(
-        "u", F.coalesce("out", F.lit(0)).alias("out")).checkpoint(eager=True)
-    ranks = base.withColumn("r", F.lit(1.0 / n)).checkpoint(eager=True)
+    ranks = (nodes.join(out_deg, "u", "left")
+             .select("u", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("r"))
+             .checkpoint(eager=True))
     e = e.checkpoint(eager=True)
+    dangling = ranks.agg(F.sum(F.when(F.col("out") == 0, F.col("r")))).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.where("out = 0").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        contrib = (e.join(ranks.where("out > 0"), "u")
-                   .groupBy(F.col("v").alias("u")).agg(F.sum(F.col("r") / F.col("out"))
-                                                      .alias("c")))
-        new = (ranks.join(contrib, "u", "left")
-               .select("u", "out", F.col("r").alias("r_old"),
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n)))
-                       .alias("r"))
-               .checkpoint(eager=True))
-        delta = new.agg(F.sum(F.abs(F.col("r") - F.col("r_old")))).first()[0]
+        teleport = (1 - damping) / n + damping * dangling / n
+        new = _pagerank_step(ranks, e, teleport, damping).checkpoint(eager=True)
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("r") - F.col("r_old"))),
+            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("r"))), F.lit(0.0))).first()
         ranks = new.drop("r_old")
         if delta < tol:
             break
     return ranks.select(F.col("u").alias(node_col), F.col("r").alias(score_col))
 
 
+def _pagerank_step(ranks: DataFrame, e: DataFrame, teleport: float, damping: float
+                   ) -> DataFrame:
+    """One PageRank update from a single read of the rank table.
+
+    Each node's row, joined to its out-edges, yields the node itself (degree
+    and old score) and one contribution per out-edge; a group-by on the
+    receiving node then sums the contributions.
+    """
+    joined = ranks.join(e, "u", "left")
+    share = F.when(F.col("out") > 0, F.col("r") / F.col("out"))
+    parts = F.array(
+        F.struct(F.col("u").alias("k"), F.col("out").alias("o"), F.col("r").alias("p"),
+                 F.lit(0.0).alias("c")),
+        F.struct(F.col("v").alias("k"), F.lit(None).cast("bigint").alias("o"),
+                 F.lit(None).cast("double").alias("p"), share.alias("c")))
+    rows = joined.select(F.explode(parts).alias("x")).select("x.*").where(F.col("k").isNotNull())
+    per_node = rows.groupBy(F.col("k").alias("u")).agg(
+        F.max("o").alias("out"), F.max("p").alias("r_old"), F.sum("c").alias("c"))
+    return per_node.select("u", "out", "r_old",
+                           (F.lit(teleport) + F.lit(damping) * F.col("c")).alias("r"))
+
+
 def hops_to_target(edges: DataFrame, src: str, dst: str, target: DataFrame,
                    node_col: str = "node", hops_col: str = "hops",
                    max_rounds: int = 10_000) -> DataFrame:
