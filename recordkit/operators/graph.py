@@ -62,17 +62,17 @@ def connected_components(edges: DataFrame, src: str, dst: str, node_col: str = "
     "Connected Components in MapReduce and Beyond" (SoCC 2014), which converge
     in a logarithmic number of rounds. Each round is a group-by and a join on
     the edge list; the loop stops when a round leaves the edge set unchanged.
+    Each round's edges are checkpointed, so the plan never grows.
     """
     nodes = nodes_of(edges, src, dst, node_col)
     e = _undirected(edges, src, dst).checkpoint(eager=True)
+    seen = _fingerprint(e)
     for _ in range(max_rounds):
-        large = _large_star(e).checkpoint(eager=True)
-        small = _small_star(large).checkpoint(eager=True)
-        changed = (small.exceptAll(e).limit(1).count() > 0
-                   or e.exceptAll(small).limit(1).count() > 0)
-        e = small
-        if not changed:
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        now = _fingerprint(e)
+        if now == seen:
             break
+        seen = now
     # After convergence every edge joins a vertex to its component's minimum.
     label = e.groupBy(F.col("u").alias(node_col)).agg(F.min("v").alias("_m"))
     return (nodes.join(label, node_col, "left")
@@ -80,6 +80,18 @@ def connected_components(edges: DataFrame, src: str, dst: str, node_col: str = "
                     .alias(component_col)))
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Row count and two independent 64-bit hash sums of an edge set.
+
+    Two edge sets with equal fingerprints are taken as equal; with two
+    unrelated 64-bit hashes a false match is vanishingly unlikely, and the
+    check costs one small aggregate instead of two set differences.
+    """
+    return tuple(e.agg(F.count(F.lit(1)),
+                       F.sum(F.xxhash64("u", "v", F.lit(1)).cast("decimal(38,0)")),
+                       F.sum(F.xxhash64("u", "v", F.lit(2)).cast("decimal(38,0)"))).first())
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of ``u`` to the smallest of ``u``'s closed neighbourhood."""
     m = e.groupBy("u").agg(F.min("v").alias("m")).select(

@@ -174,17 +174,18 @@ def anagram_largest_groups(spark: SparkSession, tables_dir: str, n: int = 10) ->
 
 # -- sketches --------------------------------------------------------------
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str,
-                          rsd: float = 0.008) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct case-sensitive tokens.
+def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct case-sensitive tokens.
 
-    A standard error of 0.8% keeps the estimate within 2% with probability
-    above 0.95. Copies cannot change a distinct count, so no de-duplication
-    shuffle is needed: each task merges its tokens into one small sketch.
+    With ``2**lg_k`` buckets (lg_k 16) the standard error is about 0.4%, so the
+    estimate is within 2% with probability far above 0.95. Copies cannot
+    change a distinct count, so no de-duplication shuffle is needed: each task
+    folds its tokens into one small mergeable sketch.
     """
     lines = read_table(spark, tables_dir, TABLE).select("line")
+    sketch = F.hll_sketch_agg("word", lg_k)
     return (tops.tokenize(lines, "line")
-            .agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words")))
+            .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("distinct_words")))
 
 
 def approx_heavy_hitter_words(spark: SparkSession, tables_dir: str,

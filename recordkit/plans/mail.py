@@ -57,17 +57,18 @@ def provider_distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_distinct_addresses(spark: SparkSession, tables_dir: str,
-                              rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct addresses per provider.
+                              lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct addresses per provider.
 
-    A 2% standard error keeps the estimate within 5% with probability above
-    0.95. Copies of a line cannot change a distinct count, so the table is read
-    without de-duplication; the provider set is exact because it is the
-    grouping key.
+    With ``2**lg_k`` buckets (lg_k 14) the standard error is about 0.8%, so the
+    estimate is within 5% with probability far above 0.95. Copies of a line
+    cannot change a distinct count, so the table is read without
+    de-duplication; the provider set is exact because it is the grouping key.
     """
     lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/{TABLE}.parquet").select("line")
+    sketch = F.hll_sketch_agg("address", lg_k)
     return first_dot_provider(lines).groupBy("provider").agg(
-        F.approx_count_distinct("address", rsd).cast("bigint").alias("est_addresses"))
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("est_addresses"))
 
 
 def domain_addresses(lines: DataFrame) -> DataFrame:

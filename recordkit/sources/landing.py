@@ -25,9 +25,15 @@ LINE_KEY = ["path", "offset"]
 
 
 def read_landing(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read a landing table stored as Parquet (a file or a folder of files)."""
+    """Read a landing table stored as Parquet (a file or a folder of files).
+
+    A table written by the copy-removal job keeps its ``copies`` column, which
+    tells :func:`distinct_lines` that the rows are already distinct.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.parquet(*paths).select("path", "offset", "line", "landed_at")
+    df = spark.read.parquet(*paths)
+    extra = ["copies"] if "copies" in df.columns else []
+    return df.select("path", "offset", "line", "landed_at", *extra)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -52,6 +58,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     partitions instead of landing in one task.
     """
     cols = lines.columns
+    if "copies" in cols:
+        # Output of the copy-removal job: already one row per line position.
+        # Running that job once per landing batch and pointing every other
+        # job at its output saves each job its own de-duplication shuffle.
+        return lines.drop("copies")
     if "landed_at" not in cols:
         return lines.distinct()
     keys = [c for c in cols if c != "landed_at"]
@@ -60,8 +71,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Distinct lines of landing table ``name`` (the usual job input)."""
-    return distinct_lines(read_table(spark, tables_dir, name)
-                          .select("path", "offset", "line", "landed_at"))
+    return distinct_lines(read_table(spark, tables_dir, name))
 
 
 def with_copies(lines: DataFrame) -> DataFrame:

@@ -122,3 +122,15 @@ def test_integer_sort_output_files_are_in_total_order(spark, workdir):
         with open(part, encoding="utf-8") as fh:
             values += [int(line.split()[0]) for line in fh.read().splitlines()]
     assert values == sorted(values) and len(values) > 1000
+
+
+def test_jobs_accept_a_table_that_is_already_de_duplicated(spark, workdir):
+    from recordkit.plans import landing as landing_plan
+    tables = data_dir("odd")
+    clean = os.path.join(workdir, "corpus_lines.parquet")
+    landing_plan.run_landing_duplicate_removal(spark, f"{tables}/corpus_lines.parquet", clean)
+    a = corpus.word_count_job(spark, workdir).collect()
+    b = corpus.word_count_job(spark, tables).collect()
+    assert sorted(a) == sorted(b)
+    plan = plan_text(corpus.word_count_job(spark, workdir))
+    assert plan.count("Exchange") == 1
