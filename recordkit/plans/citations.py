@@ -14,7 +14,9 @@ from recordkit.operators import graph, ordering
 from recordkit.plans import sql_parts as sp
 from recordkit.operators import text as tops
 from recordkit.sinks import write_text
-from recordkit.sources import distinct_lines, read_key_value, read_landing, read_lines
+from recordkit.sources import (
+    delivered_lines, distinct_lines, read_key_value, read_landing, read_lines,
+)
 
 TABLE = "citation_lines"
 
@@ -58,7 +60,9 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pairs(spark, tables_dir).distinct()
+    """Distinct valid pairs; copies of a line add nothing to a set of pairs,
+    so the lines are read as delivered."""
+    return valid_pairs(delivered_lines(spark, tables_dir, TABLE)).distinct()
 
 
 def most_cited(pairs: DataFrame, n: int = 10) -> DataFrame:
@@ -99,7 +103,8 @@ def citation_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest citation hops from every patent to the most cited patent."""
     pairs = _pairs(spark, tables_dir)
     target = most_cited(pairs, 1).select(F.col("cited").alias("target"))
-    return graph.hops_to_target(pairs.distinct(), "citing", "cited", target, "patent", "hops")
+    return graph.hops_to_target(_edges(spark, tables_dir), "citing", "cited", target,
+                                "patent", "hops")
 
 
 # -- reference SQL (DuckDB, tables registered as views) ---------------------------

@@ -16,7 +16,9 @@ from recordkit.plans import sql_parts as sp
 from recordkit.operators import ordering
 from recordkit.operators import text as tops
 from recordkit.sinks import write_text
-from recordkit.sources import distinct_lines, read_landing, read_lines, read_table
+from recordkit.sources import (
+    delivered_lines, distinct_lines, read_landing, read_lines, read_table,
+)
 
 TABLE = "corpus_lines"
 
@@ -162,7 +164,8 @@ def anagram_largest_groups(spark: SparkSession, tables_dir: str, n: int = 10) ->
     The group sizes are ranked first; only the ``n`` winning keys (a set of
     ``n`` rows, safe to broadcast) have their words collected.
     """
-    words = (tops.tokenize(_lines(spark, tables_dir), "line").distinct()
+    # Only the set of distinct tokens matters, so copies of a line are harmless.
+    words = (tops.tokenize(delivered_lines(spark, tables_dir, TABLE), "line").distinct()
              .withColumn("sorted_key", tx.sorted_code_points("word")))
     sizes = words.groupBy("sorted_key").agg(F.count(F.lit(1)).alias("n_words"))
     top = ordering.top_n(sizes, [F.desc("n_words"), F.asc("sorted_key")], n)

@@ -15,7 +15,7 @@ from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
 from recordkit.operators import ordering
 from recordkit.sinks import write_text, write_with_rejects
-from recordkit.sources import distinct_lines, read_landing, read_lines
+from recordkit.sources import delivered_lines, distinct_lines, read_landing, read_lines
 
 TABLE = "measure_lines"
 
@@ -46,13 +46,17 @@ def dept_max(parsed: DataFrame, floor: int | None = 0) -> DataFrame:
 
 
 def dept_max_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Largest value per department, floored at zero (all-negative gives 0)."""
-    return dept_max(_parsed(spark, tables_dir))
+    """Largest value per department, floored at zero (all-negative gives 0).
+
+    A maximum does not change when a line is delivered twice, so the lines
+    are read as delivered, without a de-duplication shuffle.
+    """
+    return dept_max(parse_pairs(delivered_lines(spark, tables_dir, TABLE)))
 
 
 def dept_true_max(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Largest value per department with negatives kept."""
-    return dept_max(_parsed(spark, tables_dir), floor=None)
+    """Largest value per department with negatives kept (copies cannot matter)."""
+    return dept_max(parse_pairs(delivered_lines(spark, tables_dir, TABLE)), floor=None)
 
 
 def run_dept_max(spark: SparkSession, input_path: str, output: str,
@@ -97,8 +101,8 @@ def measure_key_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- top clicks ---------------------------------------------------------------
 
-def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _parsed(spark, tables_dir, numbers.parse_int).where("ok")
+def _clicks(lines: DataFrame) -> DataFrame:
+    parsed = parse_pairs(lines, numbers.parse_int).where("ok")
     return parsed.select("path", "offset", "line", F.col("value").alias("clicks"))
 
 
@@ -112,8 +116,12 @@ def top_clicks(clicks: DataFrame, n: int = 3) -> DataFrame:
 
 
 def top_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three largest distinct click counts with one line each, ascending."""
-    return top_clicks(_clicks(spark, tables_dir))
+    """Three largest distinct click counts with one line each, ascending.
+
+    Only the greatest line per distinct count survives, which copies of a
+    line cannot change, so the lines are read as delivered.
+    """
+    return top_clicks(_clicks(delivered_lines(spark, tables_dir, TABLE)))
 
 
 def run_top_clicks(spark: SparkSession, input_path: str, output: str, n: int = 3) -> DataFrame:
@@ -132,7 +140,7 @@ def top_clicks_keep_ties(spark: SparkSession, tables_dir: str, n: int = 3) -> Da
     Order: clicks, then line text, both descending, then path and offset; the
     chosen lines are ranked ascending (rank 1 is the smallest).
     """
-    clicks = _clicks(spark, tables_dir)
+    clicks = _clicks(read_lines(spark, tables_dir, TABLE))
     top = clicks.orderBy(F.desc("clicks"), F.desc("line"), "path", "offset").limit(n)
     asc = Window.orderBy("clicks", "line", F.desc("path"), F.desc("offset"))
     return top.select(F.row_number().over(asc).cast("int").alias("rank"), "clicks", "line")

@@ -16,7 +16,7 @@ from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
 from recordkit.operators import ordering
 from recordkit.sinks import write_routed, write_text
-from recordkit.sources import distinct_lines, read_landing, read_lines
+from recordkit.sources import delivered_lines, distinct_lines, read_landing, read_lines
 
 ACCOUNTS = "account_lines"
 SCORES = "score_lines"
@@ -71,7 +71,8 @@ def account_metric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_top_followers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` accounts with the most followers (greatest count per name)."""
     parts = tx.split_fields("line")
-    lines = read_lines(spark, tables_dir, ACCOUNTS).where(F.size(parts) >= 5)
+    # The greatest count per name does not change with copies of a line.
+    lines = delivered_lines(spark, tables_dir, ACCOUNTS).where(F.size(parts) >= 5)
     followers = lines.select(F.get(parts, 0).alias("name"),
                              numbers.parse_long(F.get(parts, 2)).alias("followers"))
     best = followers.where(F.col("followers").isNotNull()).groupBy("name").agg(
@@ -115,8 +116,8 @@ def banded_top_scorer(lines: DataFrame) -> DataFrame:
 
 
 def banded_top_scorer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top scorer per age band and gender."""
-    return banded_top_scorer(read_lines(spark, tables_dir, SCORES))
+    """Top scorer per age band and gender (copies cannot change the winner)."""
+    return banded_top_scorer(delivered_lines(spark, tables_dir, SCORES))
 
 
 def run_banded_top_scorer(spark: SparkSession, input_path: str, output: str) -> DataFrame:
@@ -179,8 +180,8 @@ def top_search(searches: DataFrame) -> DataFrame:
 
 
 def top_search_by_gender_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Name with the highest search index per gender."""
-    return top_search(_searches(spark, tables_dir))
+    """Name with the highest search index per gender (copies cannot change it)."""
+    return top_search(parse_searches(delivered_lines(spark, tables_dir, SEARCHES)).where("ok"))
 
 
 def run_top_search_by_gender(spark: SparkSession, input_path: str, output: str) -> DataFrame:

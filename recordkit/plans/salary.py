@@ -9,7 +9,7 @@ from recordkit.functions import numbers, text as tx
 from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
 from recordkit.sinks import write_with_rejects
-from recordkit.sources import distinct_lines, read_landing, read_lines
+from recordkit.sources import delivered_lines, distinct_lines, read_landing, read_lines
 
 TABLE = "salary_lines"
 
@@ -43,8 +43,12 @@ def salary_ranges(parsed: DataFrame) -> DataFrame:
 
 
 def salary_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Salary envelope per experience level."""
-    return salary_ranges(parse_salary(read_lines(spark, tables_dir, TABLE))).select(
+    """Salary envelope per experience level.
+
+    The envelope is a minimum and a maximum, which copies of a line cannot
+    change, so the lines are read as delivered.
+    """
+    return salary_ranges(parse_salary(delivered_lines(spark, tables_dir, TABLE))).select(
         "experience", "low", "high", "range_text")
 
 

@@ -16,7 +16,7 @@ from recordkit.functions import numbers, text as tx
 from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
 from recordkit.sinks import write_with_rejects
-from recordkit.sources import Slice, distinct_lines, read_landing, read_lines
+from recordkit.sources import Slice, delivered_lines, distinct_lines, read_landing, read_lines
 from recordkit.sources.text import slice_col
 
 TABLE = "weather_lines"
@@ -110,9 +110,10 @@ def station_monthly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly minimum and maximum of temperature and dew point per station.
 
     The missing marker is ignored per field; a month whose values of one field
-    are all missing gets NULL for that field.
+    are all missing gets NULL for that field. Minima and maxima do not change
+    with copies of a line, so the lines are read as delivered.
     """
-    r = _readings(spark, tables_dir).where(
+    r = parse_readings(delivered_lines(spark, tables_dir, TABLE)).where(
         F.col("year").isNotNull() & F.col("month").isNotNull()
         & F.col("temperature").isNotNull() & F.col("dew_point").isNotNull())
     t = F.when(F.col("temperature") != MISSING, F.col("temperature"))

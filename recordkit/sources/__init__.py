@@ -1,7 +1,7 @@
 """Sources: landing tables of text lines and parsers for their record layouts."""
 
 from recordkit.sources.landing import (
-    LANDING_SCHEMA, distinct_lines, read_landing, read_lines, read_table, table_path,
+    LANDING_SCHEMA, delivered_lines, distinct_lines, read_landing, read_lines, read_table, table_path,
     with_copies,
 )
 from recordkit.sources.text import (
@@ -10,7 +10,7 @@ from recordkit.sources.text import (
 )
 
 __all__ = [
-    "LANDING_SCHEMA", "Slice", "distinct_lines", "fields_of", "read_delimited",
+    "LANDING_SCHEMA", "Slice", "delivered_lines", "distinct_lines", "fields_of", "read_delimited",
     "read_fixed_width", "read_key_value", "read_landing", "read_lines", "read_table",
     "read_tagged", "read_text_files", "table_path", "with_copies",
 ]

@@ -74,6 +74,18 @@ def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return distinct_lines(read_table(spark, tables_dir, name))
 
 
+def delivered_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Rows of landing table ``name`` as delivered, copies included.
+
+    For jobs whose result cannot depend on how often a line was delivered:
+    maxima, minima, best row per group and sets of distinct values give the
+    same answer with or without identical copies, so they skip the
+    de-duplication shuffle.
+    """
+    df = read_table(spark, tables_dir, name)
+    return df.drop("copies") if "copies" in df.columns else df
+
+
 def with_copies(lines: DataFrame) -> DataFrame:
     """One row per ``(path, offset)`` with the number of delivered copies."""
     return (lines.groupBy(*LINE_KEY)
