@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordkit.session import shared_dir
+
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Both directions of every non-loop edge, as distinct ``(u, v)``."""
@@ -64,6 +66,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, node_col: str = "
     the edge list; the loop stops when a round leaves the edge set unchanged.
     Each round's edges are checkpointed, so the plan never grows.
     """
+    shared_dir(edges.sparkSession)
     nodes = nodes_of(edges, src, dst, node_col)
     e = _undirected(edges, src, dst).checkpoint(eager=True)
     seen = _fingerprint(e)
@@ -124,6 +127,7 @@ def pagerank(edges: DataFrame, src: str, dst: str, node_col: str = "node",
     never grows; one small aggregate then yields both the change and the next
     dangling mass.
     """
+    shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u != v").distinct()
     nodes = nodes_of(edges, src, dst, "u")
     n = nodes.count()
@@ -176,6 +180,7 @@ def hops_to_target(edges: DataFrame, src: str, dst: str, target: DataFrame,
     frontier to the edge list on the edge's target and keeps sources not yet
     visited. ``target`` is a one-column DataFrame with the target vertex.
     """
+    shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct() \
         .checkpoint(eager=True)
     visited = target.select(F.col(target.columns[0]).alias("u"),

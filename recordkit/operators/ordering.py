@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from recordkit.session import shared_dir
+
 
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -42,6 +44,7 @@ def ranked_sort(df: DataFrame, order: Sequence[str | Column], rank_col: str = "r
     rank is its partition's start plus its index inside the partition.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [_c(c) for c in order]
     placed = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)

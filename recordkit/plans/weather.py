@@ -91,10 +91,14 @@ def station_yearly_max_temperature(spark: SparkSession, tables_dir: str) -> Data
 
 def observation_time(year: str = "year", month: str = "month", day: str = "day",
                      hour: str | None = "hour") -> Column:
-    """The reading's UTC timestamp, NULL for an impossible date or hour."""
+    """The reading's time (UTC, without a zone), NULL for an impossible date or hour.
+
+    Landing times are stored without a zone too, so differences between the
+    two never depend on the session's time zone.
+    """
     h = F.col(hour) if hour else F.lit(0)
-    return F.try_make_timestamp(F.col(year), F.col(month), F.col(day), h,
-                                F.lit(0), F.lit(0).cast("decimal(8,6)"))
+    return F.try_make_timestamp_ntz(F.col(year), F.col(month), F.col(day), h,
+                                    F.lit(0), F.lit(0).cast("decimal(8,6)"))
 
 
 def station_daily_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,9 +159,8 @@ def weather_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC landing day: lines landed and lines observed over a day earlier."""
     r = _readings(spark, tables_dir).withColumn("obs", observation_time())
     r = r.where(F.col("landed_at").isNotNull() & F.col("obs").isNotNull())
-    landed = F.col("landed_at").cast("timestamp")
-    stale = (F.unix_micros(landed) - F.unix_micros("obs")) > F.lit(24 * 3600 * 1_000_000)
-    return r.groupBy(F.to_date(landed).alias("landing_day")).agg(
+    stale = (F.col("landed_at") - F.col("obs")) > F.expr("INTERVAL 24 HOURS")
+    return r.groupBy(F.to_date("landed_at").alias("landing_day")).agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(stale, 1)).alias("stale"))
 
 

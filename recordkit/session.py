@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,27 +43,28 @@ def build_session(master: str | None = None, app_name: str = "recordkit",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir``; every executor can
+    It is the folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``). When neither is set, a
+    ``_checkpoints`` folder inside the session's warehouse directory is used:
+    the warehouse is where the cluster keeps its tables, so every executor can
     reach it, unlike a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir)")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """Use the configured checkpoint folder, or ``default`` when none is set."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
-    os.makedirs(default, exist_ok=True) if "://" not in default else None
     spark.conf.set("spark.checkpoint.dir", default)
     spark.sparkContext.setCheckpointDir(default)
     return default

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from recordkit.operators import text as tops
 from recordkit.plans import corpus, mail, weather
 from recordkit.plans.stations import directory_lines
+from recordkit.session import shared_dir
 from recordkit.sources import LANDING_SCHEMA
 from recordkit.streaming.tables import BatchLog
 
@@ -169,6 +170,7 @@ def ingest_new_files(spark: SparkSession, source_dir: str, state_dir: str,
     rows and its progress record under its own batch id, so a replayed batch
     replaces its own output and never duplicates a file.
     """
+    shared_dir(spark)
     table, progress = _log(state_dir, "files"), _log(state_dir, "progress")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -220,6 +222,7 @@ def upsert_directory(spark: SparkSession, source_dir: str, state_dir: str) -> No
     lines go to the quarantine log. Merging the same lines again picks the
     same winners, so a rerun changes nothing.
     """
+    shared_dir(spark)
     snapshots, quarantine = _log(state_dir, "directory"), _log(state_dir, "quarantine")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

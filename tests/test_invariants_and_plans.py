@@ -134,3 +134,23 @@ def test_jobs_accept_a_table_that_is_already_de_duplicated(spark, workdir):
     assert sorted(a) == sorted(b)
     plan = plan_text(corpus.word_count_job(spark, workdir))
     assert plan.count("Exchange") == 1
+
+
+def test_raw_text_files_read_as_a_landing_table(spark, workdir):
+    from recordkit.sources import read_text_files
+    folder = os.path.join(workdir, "raw")
+    os.makedirs(folder)
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(3000)]
+    with open(os.path.join(folder, "big file.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with open(os.path.join(folder, "small.txt"), "w", encoding="utf-8") as fh:
+        fh.write("a b\n\nc\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = read_text_files(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    big = sorted((r.offset, r.line) for r in df if r.path.endswith("big%20file.txt")
+                 or r.path.endswith("big file.txt"))
+    assert [line for _, line in big] == lines
+    assert len({(r.path, r.offset) for r in df}) == len(df) == 3003
