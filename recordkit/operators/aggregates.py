@@ -94,6 +94,14 @@ def group_argmax(df: DataFrame, keys: Sequence[str] | str, value: str,
             .select(*_cols(keys), *[F.col(f"_best.{c}").alias(c) for c in cols]))
 
 
+def banded_argmax(df: DataFrame, keys: Sequence[str] | str, band_source: str, value: str,
+                  tie_break: Sequence[str] | str = (), bounds: Sequence[int] = (20, 50),
+                  band_col: str = "band", payload: Sequence[str] = ()) -> DataFrame:
+    """Best row per (band of ``band_source``, keys), bands from inclusive bounds."""
+    banded = df.withColumn(band_col, assign_band(band_source, bounds))
+    return group_argmax(banded, [band_col, *_cols(keys)], value, tie_break, payload)
+
+
 def assign_band(value: Column | str, bounds: Sequence[int] = (20, 50)) -> Column:
     """Band index of a value with inclusive upper bounds.
 

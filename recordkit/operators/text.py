@@ -74,6 +74,38 @@ def grouped_list(df: DataFrame, key: str, value: str, list_col: str) -> DataFram
             .select(key, repeat_sorted("_vs", "v", "n").alias(list_col)))
 
 
+def invert_edges(df: DataFrame, src: str, dst: str, list_col: str = "sources") -> DataFrame:
+    """``(dst, sorted list of src)``: an edge list inverted, repeats kept."""
+    return grouped_list(df, dst, src, list_col)
+
+
+def count_by_provider(df: DataFrame, address: str = "address", rule: str = "first_dot"
+                      ) -> DataFrame:
+    """``(provider, address, count)``: lines per address, tagged with its provider.
+
+    ``first_dot``: the provider is the text between the first ``@`` and the
+    first ``.`` of the whole address, and addresses whose first ``@`` is not
+    before their first ``.`` are dropped. ``domain``: the address is trimmed
+    and lower-cased, needs exactly one ``@`` with text on both sides, and the
+    provider is the first label after it.
+    """
+    a = F.col(address)
+    if rule == "first_dot":
+        at, dot = F.instr(a, "@") - 1, F.instr(a, ".") - 1
+        keyed = df.where(at < dot).select(F.substring(a, at + 2, dot - at - 1).alias("provider"),
+                                          a.alias("address"))
+    elif rule == "domain":
+        norm = tx.lower_code_points(F.regexp_replace(a, r"^\s+|\s+$", ""))
+        host = F.substring_index(norm, "@", -1)
+        ok = ((F.size(F.split(norm, "@")) == 2) & (F.substring_index(norm, "@", 1) != "")
+              & (host != "") & (F.substring_index(host, ".", 1) != ""))
+        keyed = df.where(ok).select(F.substring_index(host, ".", 1).alias("provider"),
+                                    norm.alias("address"))
+    else:
+        raise ValueError(f"unknown provider rule {rule!r}")
+    return keyed.groupBy("provider", "address").agg(F.count(F.lit(1)).alias("count"))
+
+
 def anagram_groups(words: DataFrame, word_col: str = "word") -> DataFrame:
     """``(sorted_key, words)``: words grouped by their sorted code points.
 

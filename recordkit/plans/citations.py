@@ -28,7 +28,7 @@ def citation_pairs(lines: DataFrame) -> DataFrame:
 
 def invert_citations(lines: DataFrame) -> DataFrame:
     """One row per cited text with the sorted list of its citing texts."""
-    return tops.grouped_list(citation_pairs(lines), "cited", "citing", "citers")
+    return tops.invert_edges(citation_pairs(lines), "citing", "cited", "citers")
 
 
 def citation_inversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.functions import text as tx
+from recordkit.operators import text as tops
 from recordkit.plans import sql_parts as sp
 from recordkit.sinks import write_routed
 from recordkit.sources import distinct_lines, read_landing, read_lines
@@ -32,9 +33,9 @@ def first_dot_provider(lines: DataFrame) -> DataFrame:
 
 
 def provider_counts(lines: DataFrame) -> DataFrame:
-    """Lines per address with the address's provider."""
-    return (first_dot_provider(lines).groupBy("provider", "address")
-            .agg(F.count(F.lit(1)).alias("count")))
+    """Lines per address with the address's provider (first-dot rule)."""
+    return tops.count_by_provider(lines.select(F.col("line").alias("address")), "address",
+                                  "first_dot")
 
 
 def mail_provider_job(spark: SparkSession, tables_dir: str) -> DataFrame:

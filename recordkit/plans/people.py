@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recordkit.functions import numbers, text as tx
 from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
+from recordkit.operators import filters
 from recordkit.operators import ordering
 from recordkit.sinks import write_routed, write_text
 from recordkit.sources import delivered_lines, distinct_lines, read_landing, read_lines
@@ -43,8 +44,8 @@ def account_metrics(lines: DataFrame) -> DataFrame:
     wide = lines.where(F.size(parts) >= 5).select(
         F.get(parts, 0).alias("name"),
         *[F.get(parts, i - 1).alias(m) for m, i in ACCOUNT_METRICS])
-    return wide.unpivot(["name"], [m for m, _ in ACCOUNT_METRICS], "metric", "value"
-                        ).select("metric", "name", "value")
+    return filters.unpivot_metrics(wide, ["name"], [m for m, _ in ACCOUNT_METRICS]
+                                   ).select("metric", "name", "value")
 
 
 def account_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +112,10 @@ def scored(lines: DataFrame) -> DataFrame:
 
 def banded_top_scorer(lines: DataFrame) -> DataFrame:
     """Top scorer per age band and gender; ties to smallest name, then age."""
-    return agg.group_argmax(scored(lines), ["band", "gender"], "score", ["name", "age"]
-                            ).select("band", "gender", "name", "age", "score")
+    good = parse_scores(lines).where(F.col("four_fields") & F.col("age").isNotNull()
+                                     & F.col("score").isNotNull())
+    return agg.banded_argmax(good, "gender", "age", "score", ["name", "age"], AGE_BOUNDS
+                             ).select("band", "gender", "name", "age", "score")
 
 
 def banded_top_scorer_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from recordkit.sources.landing import (
     with_copies,
 )
 from recordkit.sources.text import (
-    Slice, fields_of, read_delimited, read_fixed_width, read_key_value, read_tagged,
+    Slice, fields_of, ingest_files, read_delimited, read_fixed_width, read_key_value, read_tagged,
     read_text_files,
 )
 
 __all__ = [
-    "LANDING_SCHEMA", "Slice", "delivered_lines", "distinct_lines", "fields_of", "read_delimited",
+    "LANDING_SCHEMA", "Slice", "delivered_lines", "distinct_lines", "fields_of", "ingest_files", "read_delimited",
     "read_fixed_width", "read_key_value", "read_landing", "read_lines", "read_table",
     "read_tagged", "read_text_files", "table_path", "with_copies",
 ]

@@ -49,6 +49,23 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str],
         "line", "landed_at")
 
 
+def ingest_files(spark: SparkSession, paths: str | Sequence[str],
+                 path_regex: str = "^.*txt$", recursive: bool = True) -> DataFrame:
+    """Files under ``paths`` whose whole path matches ``path_regex``, loaded in parallel.
+
+    Returns ``path, modified, length, content`` (content as bytes), one row per
+    file; the match is on the full path, so ``.TXT`` and ``.txt.bak`` do not
+    match the default pattern while a name ending in ``txt`` without a dot does.
+    Writing the result with ``write.parquet`` replaces a one-file-at-a-time
+    upload loop with one distributed job.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+             .load(paths))
+    return (files.where(F.col("path").rlike(f"^(?:{path_regex})$"))
+            .select("path", F.col("modificationTime").alias("modified"), "length", "content"))
+
+
 def fields_of(lines: DataFrame, names: Sequence[str], *, line_col: str = "line",
               separator: str | None = None, literal: str | None = None) -> DataFrame:
     """Add a ``parts`` array and one string column per name (NULL if absent)."""

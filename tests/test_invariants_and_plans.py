@@ -154,3 +154,13 @@ def test_raw_text_files_read_as_a_landing_table(spark, workdir):
                  or r.path.endswith("big file.txt"))
     assert [line for _, line in big] == lines
     assert len({(r.path, r.offset) for r in df}) == len(df) == 3003
+
+
+def test_ingest_files_matches_whole_paths(spark, workdir):
+    from recordkit.sources import ingest_files
+    for name in ["a.txt", "b.TXT", "c.txt.bak", "dtxt", "e f.txt"]:
+        with open(os.path.join(workdir, name), "w", encoding="utf-8") as fh:
+            fh.write(name + "\n")
+    got = sorted(os.path.basename(r.path).replace("%20", " ") for r in
+                 ingest_files(spark, workdir).collect())
+    assert got == ["a.txt", "dtxt", "e f.txt"]
