@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import functions as F
 
@@ -92,17 +91,26 @@ def test_name_classifier_learns_a_real_signal(spark):
     assert accuracy >= 0.9
 
 
-def test_forecast_beats_or_matches_persistence_on_a_smooth_series(spark):
+def test_forecast_learns_a_daily_cycle(spark):
+    import random
+    rnd = random.Random(5)
     start = dt.datetime(2020, 1, 1)
     lines = []
-    for h in range(300):
+    for h in range(24 * 30):
         t = start + dt.timedelta(hours=h)
-        temp = int(100 + 80 * math.sin(h / 6.0))
-        lines.append(f"{t:%Y %m %d %H}{temp:>6}" + "     0" * 7)
+        temp = 100 + 60 * (1 if (h % 24) >= 12 else -1) + rnd.gauss(0, 3) + h / 10
+        lines.append(f"{t:%Y %m %d %H}{int(round(temp)):>6}" + "     0" * 7)
+    lines.insert(50, "2020 01 03 02 -9999" + "     0" * 7)
     readings = weather.parse_readings(landing(spark, {"/w/30yr_12345.dat": lines}))
     hourly = learning.hourly_temperatures(readings)
-    assert hourly.count() == 300
-    nxt = hourly.select("station", (F.col("obs") - F.expr("INTERVAL 1 HOUR")).alias("obs"),
-                        F.col("temp").alias("next_temp"))
-    pairs = hourly.join(nxt, ["station", "obs"])
-    assert pairs.count() == 299
+    pairs = learning.consecutive_hours(hourly)
+    assert pairs.count() == 24 * 30 - 1
+    deltas = {r.hour: r.delta for r in learning.fit_next_hour(pairs, prior_pairs=0).collect()}
+    assert deltas[11] > 100 and deltas[23] < -100 and abs(deltas[5]) < 5
+
+
+def test_forecast_is_scored_on_held_out_hours(spark):
+    out = learning.temperature_forecast(spark, data_dir("sf0.01")).collect()
+    assert out and all(r.holdout_pairs > 0 for r in out if r.train_pairs > 100)
+    scored = [r for r in out if r.mae_model is not None]
+    assert sum(r.mae_model for r in scored) <= sum(r.mae_persistence for r in scored)
