@@ -114,3 +114,18 @@ def test_forecast_is_scored_on_held_out_hours(spark):
     assert out and all(r.holdout_pairs > 0 for r in out if r.train_pairs > 100)
     scored = [r for r in out if r.mae_model is not None]
     assert sum(r.mae_model for r in scored) <= sum(r.mae_persistence for r in scored)
+
+
+def test_clustering_separates_two_vocabularies(spark):
+    from pyspark.ml.clustering import KMeans
+    # Invented files: "sea" files share one vocabulary, "rock" files another.
+    sea = "wave tide shore salt gull kelp reef surf"
+    rock = "granite basalt quartz shale fossil strata magma slate"
+    files = {f"/c/sea{i}.txt": [f"{sea} wave{i % 2}", "tide TIDE"] for i in range(6)}
+    files.update({f"/c/rock{i}.txt": [f"{rock} basalt{i % 2}", "", "slate"] for i in range(6)})
+    vectors = learning.file_vectors(landing(spark, files), buckets=256)
+    model = KMeans(k=2, seed=3, featuresCol="features", predictionCol="cluster").fit(vectors)
+    out = {r.path: r.cluster for r in model.transform(vectors).collect()}
+    sea_clusters = {c for p, c in out.items() if "sea" in p}
+    rock_clusters = {c for p, c in out.items() if "rock" in p}
+    assert len(sea_clusters) == 1 and len(rock_clusters) == 1 and sea_clusters != rock_clusters
