@@ -89,6 +89,14 @@ def domain_addresses(lines: DataFrame) -> DataFrame:
                         provider.alias("provider"), reason.alias("reason"))
 
 
+def mail_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines rejected under the domain rule, per reason, with one example line each."""
+    bad = domain_addresses(read_lines(spark, tables_dir, TABLE)).where(
+        F.col("reason").isNotNull())
+    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"),
+                                     F.min("line").alias("example"))
+
+
 def mail_count_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per normalised address with its provider (domain rule)."""
     good = domain_addresses(read_lines(spark, tables_dir, TABLE)).where(
@@ -119,6 +127,20 @@ select provider, address, count(*) as count from p group by provider, address"""
 PROVIDER_DISTINCT_SQL = f"""{_FIRST_DOT}
 select provider, count(distinct address) as addresses, count(*) as lines from p group by provider"""
 
+REJECTION_REASONS_SQL = f"""with l as ({sp.distinct_lines('mail_lines')}),
+a as (select line, lower(regexp_replace(line, '^\\s+|\\s+$', '', 'g')) as address from l),
+s as (select line, len(string_split(address, '@')) - 1 as ats,
+             split_part(address, '@', 1) as local,
+             case when strpos(address, '@') > 0
+                  then substr(address, length(address) - strpos(reverse(address), '@') + 2)
+                  else address end as host from a),
+c as (select line, case when ats <> 1 then 'at_count'
+                        when local = '' or host = '' then 'empty_side'
+                        when split_part(host, '.', 1) = '' then 'empty_provider' end as reason
+      from s)
+select reason, count(*) as lines, min(line) as example from c where reason is not null
+group by reason"""
+
 DOMAIN_COUNTS_SQL = f"""with l as ({sp.distinct_lines('mail_lines')}),
 a as (select lower(regexp_replace(line, '^\\s+|\\s+$', '', 'g')) as address from l),
 s as (select address, split_part(address, '@', 1) as local,

@@ -164,6 +164,20 @@ def weather_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.count(F.when(stale, 1)).alias("stale"))
 
 
+def station_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day: hours with a valid temperature and hours without one.
+
+    A reading hour counts once however many files repeat it; ``missing_hours``
+    is 24 minus the covered hours, so outages and gaps in the feed show up
+    per day.
+    """
+    r = _readings(spark, tables_dir).withColumn("obs", observation_time())
+    r = r.where(F.col("obs").isNotNull() & valid("temperature"))
+    covered = r.groupBy("station", F.to_date("obs").alias("day")).agg(
+        F.count_distinct(F.hour("obs")).cast("int").alias("hours"))
+    return covered.withColumn("missing_hours", (F.lit(24) - F.col("hours")).cast("int"))
+
+
 def station_temperature_trend(spark: SparkSession, tables_dir: str,
                               min_years: int = 3) -> DataFrame:
     """Least-squares slope and intercept of annual mean temperature on year.
@@ -242,6 +256,15 @@ select cast(landed_at as date) as landing_day, count(*) as lines,
        count(*) filter (where landed_at - obs > interval 24 hours) as stale
 from o where obs is not null group by 1"""
 
+DAILY_COVERAGE_SQL = f"""{_READINGS},
+v as (select station, try_strptime(printf('%04d-%02d-%02d %02d', year, month, day, hour),
+                                   '%Y-%m-%d %H') as obs
+      from r where year is not null and month is not null and day is not null
+        and hour is not null and temperature is not null and temperature <> -9999)
+select station, cast(obs as date) as day, cast(count(distinct hour(obs)) as integer) as hours,
+       cast(24 - count(distinct hour(obs)) as integer) as missing_hours
+from v where obs is not null group by 1, 2"""
+
 TEMPERATURE_TREND_SQL = f"""{_READINGS},
 a as (select station, year, avg(temperature) as mean_temp from r
       where year is not null and temperature is not null and temperature <> -9999
