@@ -15,7 +15,7 @@ def rows(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-# -- the temperature job's original cases ---------------------------------------------------
+# -- the temperature job: parsing, the mean and both together ---------------------------------
 
 LINE_1 = "1985 07 31 02   200    94 10137   220    26     1     0 -9999"
 LINE_2 = "1985 07 31 11   100    56 -9999    50     5 -9999     0 -9999"
