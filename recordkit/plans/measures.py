@@ -60,12 +60,12 @@ def dept_true_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_dept_max(spark: SparkSession, input_path: str, output: str,
-                 floor: int | None = 0) -> DataFrame:
+                 floor: int | None = 0, on_bad: str = "reject") -> DataFrame:
     """Write ``dept TAB max`` lines; unparsable lines go to the reject output."""
     parsed = parse_pairs(distinct_lines(read_landing(spark, input_path)))
-    result = dept_max(parsed, floor)
+    result = dept_max(parsed, None if floor in (None, "none") else int(floor))
     write_with_rejects(result, parsed.where(~F.col("ok")), output, ["dept", "max_value"],
-                       inputs=[input_path])
+                       inputs=[input_path], on_bad=on_bad)
     return result
 
 
@@ -80,12 +80,13 @@ def key_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_mean(_parsed(spark, tables_dir, numbers.parse_double))
 
 
-def run_key_mean(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+def run_key_mean(spark: SparkSession, input_path: str, output: str,
+                 on_bad: str = "reject") -> DataFrame:
     """Write ``key TAB mean`` lines; unparsable lines go to the reject output."""
     parsed = parse_pairs(distinct_lines(read_landing(spark, input_path)), numbers.parse_double)
     result = key_mean(parsed)
     write_with_rejects(result, parsed.where(~F.col("ok")), output, ["key", "mean"],
-                       inputs=[input_path])
+                       inputs=[input_path], on_bad=on_bad)
     return result
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordkit.functions import numbers, text as tx
 from recordkit.plans import sql_parts as sp
 from recordkit.operators import ordering
-from recordkit.sinks import write_text
+from recordkit.sinks import check_rejects, write_rejects, write_text
 from recordkit.sources import distinct_lines, read_landing, read_lines
 
 TABLE = "pair_lines"
@@ -38,7 +38,7 @@ def integer_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_integer_sort(spark: SparkSession, input_path: str, output: str,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, on_bad: str = "reject") -> DataFrame:
     """Write the lines in one global ascending order; rejects to a side output.
 
     The output is range-partitioned: part files in name order hold the lines
@@ -46,11 +46,12 @@ def run_integer_sort(spark: SparkSession, input_path: str, output: str,
     """
     parsed = parse_sort_values(distinct_lines(read_landing(spark, input_path)))
     good = parsed.where(F.col("value").isNotNull())
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rejects = parsed.where(F.col("value").isNull())
+    check_rejects(rejects, on_bad)
+    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = ordering.total_sort(good, ["value", "path", "offset"], n)
     write_text(ordered, output, ["line"], inputs=[input_path])
-    write_text(parsed.where(F.col("value").isNull()).select("path", "offset", "line"),
-               f"{output.rstrip('/')}/_rejects")
+    write_rejects(rejects, output, on_bad)
     return ordered.select("value", "line")
 
 
@@ -89,14 +90,14 @@ def secondary_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_secondary_sort(spark: SparkSession, input_path: str, output: str,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, on_bad: str = "reject") -> DataFrame:
     """Write ``first TAB second`` where each first value sits in one file."""
     lines = distinct_lines(read_landing(spark, input_path))
-    parsed = parse_pairs(lines)
-    result = secondary_sort(lines, partitions)
+    rejects = parse_pairs(lines).where(F.col("status") == "reject")
+    check_rejects(rejects, on_bad)
+    result = secondary_sort(lines, int(partitions) if partitions else None)
     write_text(result, output, ["first", "second"], inputs=[input_path])
-    write_text(parsed.where(F.col("status") == "reject").select("path", "offset", "line"),
-               f"{output.rstrip('/')}/_rejects")
+    write_rejects(rejects, output, on_bad)
     return result.select("first", "second", "pos")
 
 

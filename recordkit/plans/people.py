@@ -16,7 +16,7 @@ from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
 from recordkit.operators import filters
 from recordkit.operators import ordering
-from recordkit.sinks import write_routed, write_text
+from recordkit.sinks import check_rejects, write_rejects, write_routed
 from recordkit.sources import delivered_lines, distinct_lines, read_landing, read_lines
 
 ACCOUNTS = "account_lines"
@@ -123,18 +123,20 @@ def banded_top_scorer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return banded_top_scorer(delivered_lines(spark, tables_dir, SCORES))
 
 
-def run_banded_top_scorer(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+def run_banded_top_scorer(spark: SparkSession, input_path: str, output: str,
+                          on_bad: str = "reject") -> DataFrame:
     """Write ``name TAB age-N TAB gender-G TAB score-N`` into one folder per band."""
     lines = distinct_lines(read_landing(spark, input_path))
+    rejects = parse_scores(lines).where(
+        F.col("four_fields") & (F.col("age").isNull() | F.col("score").isNull()))
+    check_rejects(rejects, on_bad)
     result = banded_top_scorer(lines)
     text = result.select(
         "band", "name", F.concat(F.lit("age-"), F.col("age")).alias("a"),
         F.concat(F.lit("gender-"), F.col("gender")).alias("g"),
         F.concat(F.lit("score-"), F.col("score")).alias("s"))
     write_routed(text, output, "band", ["name", "a", "g", "s"], inputs=[input_path])
-    rejects = parse_scores(lines).where(
-        F.col("four_fields") & (F.col("age").isNull() | F.col("score").isNull()))
-    write_text(rejects.select("path", "offset", "line"), f"{output.rstrip('/')}/_rejects")
+    write_rejects(rejects, output, on_bad)
     return result
 
 
@@ -187,15 +189,16 @@ def top_search_by_gender_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_search(parse_searches(delivered_lines(spark, tables_dir, SEARCHES)).where("ok"))
 
 
-def run_top_search_by_gender(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+def run_top_search_by_gender(spark: SparkSession, input_path: str, output: str,
+                             on_bad: str = "reject") -> DataFrame:
     """Write ``name TAB gender TAB index``; ``female`` in one folder, the rest in another."""
     parsed = parse_searches(distinct_lines(read_landing(spark, input_path)))
+    check_rejects(parsed.where(~F.col("ok")), on_bad)
     result = top_search(parsed.where("ok"))
     routed = result.withColumn(
         "part", F.when(F.col("gender") == "female", "female").otherwise("other"))
     write_routed(routed, output, "part", ["name", "gender", "max_index"], inputs=[input_path])
-    write_text(parsed.where(~F.col("ok")).select("path", "offset", "line"),
-               f"{output.rstrip('/')}/_rejects")
+    write_rejects(parsed.where(~F.col("ok")), output, on_bad)
     return result
 
 

@@ -52,12 +52,13 @@ def salary_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "experience", "low", "high", "range_text")
 
 
-def run_salary_range(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+def run_salary_range(spark: SparkSession, input_path: str, output: str,
+                     on_bad: str = "reject") -> DataFrame:
     """Write ``experience TAB low-highk`` lines; rejects to a side output."""
     parsed = parse_salary(distinct_lines(read_landing(spark, input_path)))
     result = salary_ranges(parsed)
     write_with_rejects(result, parsed.where(~F.col("ok")), output,
-                       ["experience", "range_text"], inputs=[input_path])
+                       ["experience", "range_text"], inputs=[input_path], on_bad=on_bad)
     return result
 
 

@@ -72,13 +72,13 @@ def station_temperature_mean_job(spark: SparkSession, tables_dir: str) -> DataFr
     return station_means(_readings(spark, tables_dir))
 
 
-def run_station_temperature_mean(spark: SparkSession, input_path: str, output: str
-                                 ) -> DataFrame:
+def run_station_temperature_mean(spark: SparkSession, input_path: str, output: str,
+                                 on_bad: str = "reject") -> DataFrame:
     """Write ``station TAB mean`` lines; short or unparsable lines are rejected."""
     readings = parse_readings(distinct_lines(read_landing(spark, input_path)))
     result = station_means(readings)
     write_with_rejects(result, readings.where(F.col("temperature").isNull()), output,
-                       ["station", "mean_temp"], inputs=[input_path])
+                       ["station", "mean_temp"], inputs=[input_path], on_bad=on_bad)
     return result
 
 

@@ -1,8 +1,9 @@
 """Sinks: text output, routed text output and side outputs for rejects."""
 
 from recordkit.sinks.text import (
-    as_text, check_output, text_column, write_routed, write_text, write_with_rejects,
+    ON_BAD, as_text, check_output, check_rejects, text_column, write_rejects, write_routed,
+    write_text, write_with_rejects,
 )
 
-__all__ = ["as_text", "check_output", "text_column", "write_routed", "write_text",
-           "write_with_rejects"]
+__all__ = ["ON_BAD", "as_text", "check_output", "check_rejects", "text_column", "write_rejects",
+           "write_routed", "write_text", "write_with_rejects"]

@@ -77,19 +77,45 @@ def write_routed(df: DataFrame, output: str, route: str,
     out.write.mode("overwrite").partitionBy(route).text(output)
 
 
+# What to do with lines that do not parse: write them to a side output, drop
+# them, or stop the job before anything is written.
+ON_BAD = ("reject", "drop", "fail")
+
+
+def check_rejects(rejects: DataFrame, on_bad: str = "reject") -> None:
+    """Stop with an example line when ``on_bad`` is ``fail`` and a line was rejected."""
+    if on_bad not in ON_BAD:
+        raise ValueError(f"on_bad must be one of {ON_BAD}, got {on_bad!r}")
+    if on_bad == "fail":
+        bad = rejects.select("path", "offset", "line").limit(1).collect()
+        if bad:
+            raise ValueError(f"unparsable line {bad[0].path}:{bad[0].offset}: {bad[0].line!r}")
+
+
+def write_rejects(rejects: DataFrame, output: str, on_bad: str = "reject") -> None:
+    """Write rejected lines to ``<output>/_rejects`` as ``path TAB offset TAB line``.
+
+    Readers skip folders whose name starts with an underscore, so the side
+    output never mixes with the result.
+    """
+    if on_bad == "reject":
+        write_text(rejects.select("path", "offset", "line"), f"{output.rstrip('/')}/_rejects")
+
+
 def write_with_rejects(result: DataFrame, rejects: DataFrame | None, output: str,
                        cols: Sequence[str | Column], sep: str = "\t",
-                       inputs: Sequence[str] = (), route: str | None = None) -> None:
-    """Write the result and, beside it, the rejected lines.
+                       inputs: Sequence[str] = (), route: str | None = None,
+                       on_bad: str = "reject") -> None:
+    """Write the result and, beside it, the rejected lines (see :func:`write_rejects`).
 
-    The result replaces ``output``; rejected input lines go to
-    ``<output>/_rejects`` as ``path TAB offset TAB line``. Readers skip folders
-    whose name starts with an underscore, so the side output never mixes with
-    the result.
+    With ``on_bad="fail"`` the job stops before writing if any line was
+    rejected; with ``"drop"`` rejected lines are left out silently.
     """
+    if rejects is not None:
+        check_rejects(rejects, on_bad)
     if route:
         write_routed(result, output, route, cols, sep, inputs=inputs)
     else:
         write_text(result, output, cols, sep, inputs=inputs)
     if rejects is not None:
-        write_text(rejects.select("path", "offset", "line"), f"{output.rstrip('/')}/_rejects")
+        write_rejects(rejects, output, on_bad)

@@ -164,3 +164,15 @@ def test_ingest_files_matches_whole_paths(spark, workdir):
     got = sorted(os.path.basename(r.path).replace("%20", " ") for r in
                  ingest_files(spark, workdir).collect())
     assert got == ["a.txt", "dtxt", "e f.txt"]
+
+
+def test_on_bad_modes(spark, workdir):
+    import pytest
+    tables = data_dir("sf0.001")
+    src = f"{tables}/measure_lines.parquet"
+    with pytest.raises(ValueError, match="unparsable line"):
+        launcher.run_job(spark, "key_mean", [src], os.path.join(workdir, "fail"), on_bad="fail")
+    assert not os.path.exists(os.path.join(workdir, "fail"))
+    launcher.run_job(spark, "key_mean", [src], os.path.join(workdir, "drop"), on_bad="drop")
+    assert not os.path.exists(os.path.join(workdir, "drop", "_rejects"))
+    assert spark.read.text(os.path.join(workdir, "drop")).count() > 0
