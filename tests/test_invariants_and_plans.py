@@ -176,3 +176,20 @@ def test_on_bad_modes(spark, workdir):
     launcher.run_job(spark, "key_mean", [src], os.path.join(workdir, "drop"), on_bad="drop")
     assert not os.path.exists(os.path.join(workdir, "drop", "_rejects"))
     assert spark.read.text(os.path.join(workdir, "drop")).count() > 0
+
+
+def test_join_strategy_hint_reaches_the_plan(spark):
+    from recordkit.operators import joins
+    tables = data_dir("sf0.01")
+    s = stations.directory_lines(read_table(spark, tables, "station_lines"))
+    r = stations.reading_lines(read_table(spark, tables, "reading_lines"))
+    merged = joins.shuffle_join(r, s.select("station_id", "name"), "station_id", strategy="merge")
+    assert "SortMergeJoin" in plan_text(merged)
+    assert sorted(merged.collect()) == sorted(joins.shuffle_join(r, s.select(
+        "station_id", "name"), "station_id").collect())
+
+
+def test_launcher_lists_every_job(capsys):
+    assert launcher.main(["--list"]) == 0
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
+    assert listed == set(launcher.JOBS)
