@@ -34,6 +34,26 @@ def landing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.readStream.schema(LANDING_SCHEMA).parquet(source_dir)
 
 
+# How long a line position is remembered for de-duplication. Lines arrive in
+# landing-time order and a re-delivered copy carries its original landing
+# time, so a copy older than this is late data and is dropped.
+DEDUP_WINDOW = "7 days"
+
+
+def new_lines(stream: DataFrame, window: str = DEDUP_WINDOW) -> DataFrame:
+    """The stream with re-delivered copies removed, keeping bounded state.
+
+    A watermark on the landing time lets Spark forget a line position once
+    the stream has moved ``window`` past it, so the de-duplication state
+    holds only recent positions instead of every line ever seen. Lines
+    without a landing time are kept and de-duplicated too.
+    """
+    return (stream.withColumn("_landed", F.col("landed_at").cast("timestamp"))
+            .withWatermark("_landed", window)
+            .dropDuplicatesWithinWatermark(["path", "offset"])
+            .drop("_landed"))
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless a state store is already chosen."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -62,7 +82,7 @@ def _log(state_dir: str, name: str) -> BatchLog:
 def update_provider_counts(spark: SparkSession, source_dir: str, state_dir: str) -> None:
     """Fold newly landed mail lines into the per-address counts."""
     use_rocksdb_state(spark)
-    lines = landing_stream(spark, source_dir).dropDuplicates(["path", "offset"])
+    lines = new_lines(landing_stream(spark, source_dir))
     counts = mail.provider_counts(lines)
     log = _log(state_dir, "counts")
     run_available(counts, state_dir, lambda df, bid: log.write(df, bid))
@@ -80,7 +100,7 @@ def provider_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def update_station_means(spark: SparkSession, source_dir: str, state_dir: str) -> None:
     """Fold newly landed weather lines into per-station sums and counts."""
     use_rocksdb_state(spark)
-    lines = landing_stream(spark, source_dir).dropDuplicates(["path", "offset"])
+    lines = new_lines(landing_stream(spark, source_dir))
     r = weather.parse_readings(lines).where(weather.valid("temperature"))
     sums = r.groupBy("station").agg(F.sum(F.col("temperature").cast("bigint")).alias("total"),
                                     F.count(F.lit(1)).alias("n"))
@@ -135,12 +155,13 @@ def hourly_word_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def update_word_totals(spark: SparkSession, source_dir: str, state_dir: str) -> None:
     """Merge the counts of newly landed corpus lines into the running totals.
 
-    The de-duplication state is the record of counted line positions; the
-    aggregation state holds each word's total and latest landing time. Each
+    The de-duplication state is the record of recently counted line positions
+    (see :func:`new_lines`); the aggregation state holds each word's total and
+    latest landing time. Each
     micro-batch writes the new totals of the words it touched.
     """
     use_rocksdb_state(spark)
-    lines = landing_stream(spark, source_dir).dropDuplicates(["path", "offset"])
+    lines = new_lines(landing_stream(spark, source_dir))
     toks = tops.tokenize(lines, "line", keep=["landed_at"])
     totals = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"),
                                       F.max("landed_at").alias("last_landed_at"))
