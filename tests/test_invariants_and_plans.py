@@ -193,3 +193,8 @@ def test_launcher_lists_every_job(capsys):
     assert launcher.main(["--list"]) == 0
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
     assert listed == set(launcher.JOBS)
+
+
+def test_per_group_top_n_is_cut_before_the_shuffle(spark):
+    plan = plan_text(corpus.top_words_per_file(spark, data_dir("sf0.01")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
