@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from recordkit.functions import numbers, text
+from recordkit.functions import text
 
 
 def read_text_files(spark: SparkSession, paths: str | Sequence[str],
@@ -149,9 +149,3 @@ def read_tagged(sources: dict[str, DataFrame]) -> DataFrame:
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
-
-
-def with_int(df: DataFrame, name: str, source: str, bits: int = 32) -> DataFrame:
-    """Parse string column ``source`` into integer column ``name``."""
-    parser = numbers.parse_int if bits == 32 else numbers.parse_long
-    return df.withColumn(name, parser(source))
