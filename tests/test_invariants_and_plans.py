@@ -198,3 +198,25 @@ def test_launcher_lists_every_job(capsys):
 def test_per_group_top_n_is_cut_before_the_shuffle(spark):
     plan = plan_text(corpus.top_words_per_file(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_quarantine_job_splits_clean_and_bad_lines(spark, workdir):
+    tables = data_dir("odd")
+    out = os.path.join(workdir, "scores")
+    launcher.run_job(spark, "score_quarantine", [f"{tables}/score_lines.parquet"], out)
+    clean = spark.read.parquet(os.path.join(out, "clean"))
+    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    distinct = read_table(spark, tables, "score_lines").dropDuplicates(["path", "offset"]).count()
+    assert clean.count() + bad.count() == distinct
+    assert bad.where("reason is null").count() == 0 and "reason" not in clean.columns
+
+
+def test_domain_rule_job_routes_and_rejects(spark, workdir):
+    tables = data_dir("odd")
+    out = os.path.join(workdir, "domains")
+    launcher.run_job(spark, "mail_count_by_domain", [f"{tables}/mail_lines.parquet"], out)
+    routed = spark.read.text(out).count()
+    rejects = spark.read.parquet(os.path.join(out, "_rejects"))
+    assert routed > 0 and rejects.count() > 0
+    assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {
+        "at_count", "empty_side", "empty_provider"}
