@@ -1,7 +1,7 @@
 """Run any file-to-file job by name.
 
     python -m recordkit <job> --input <landing table> [--input <second>] \\
-        --output <folder> [--param key=value ...] [--master local[8]]
+        --output <folder> [--param key=value ...] [--master local[8]] [--explain]
 
 Inputs are landing tables (Parquet folders or files with ``path, offset,
 line, landed_at``); each job replaces its output folder. ``python -m recordkit
@@ -94,6 +94,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--param", action="append", default=[], help="key=value")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan of the job's result")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name, job in sorted(JOBS.items()):
@@ -103,7 +105,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("--output is required")
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(args.master, app_name=f"recordkit-{args.job}")
-    run_job(spark, args.job, args.input, args.output, **params)
+    result = run_job(spark, args.job, args.input, args.output, **params)
+    if args.explain:
+        result.explain("formatted")
     spark.stop()
     return 0
 
