@@ -4,8 +4,10 @@
         --output <folder> [--param key=value ...] [--master local[8]] [--explain]
 
 Inputs are landing tables (Parquet folders or files with ``path, offset,
-line, landed_at``); each job replaces its output folder. ``python -m recordkit
---list`` prints the job names.
+line, landed_at``); each batch job replaces its output folder. The
+``stream_*`` jobs take the folder where landing files arrive and keep their
+state and results in the output folder, processing only what landed since the
+previous run. ``python -m recordkit --list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from recordkit.plans import (
     citations, corpus, landing, mail, measures, pairs, people, salary, stations, weather,
 )
 from recordkit.session import build_session, scratch_path
+from recordkit.streaming import jobs as stream
 from recordkit.sources import table_path
 
 
@@ -60,6 +63,17 @@ JOBS: dict[str, Job] = {
     "citation_inversion": Job(citations.run_citation_inversion, 1, "cited TAB citers"),
     "landing_duplicate_removal": Job(landing.run_landing_duplicate_removal, 1,
                                      "distinct landing rows with copies (Parquet)"),
+    # Incremental jobs: the input is the folder where landing files arrive, the
+    # output the job's state folder; each run processes what landed since the last.
+    "stream_provider_counts": Job(stream.run_provider_counts, 1,
+                                  "running address counts per provider"),
+    "stream_station_means": Job(stream.run_station_means, 1, "running station means"),
+    "stream_hourly_word_counts": Job(stream.run_hourly_word_counts, 1,
+                                     "word counts per landing hour"),
+    "stream_word_totals": Job(stream.run_word_totals, 1, "running word totals"),
+    "stream_file_ingest": Job(stream.run_file_ingest, 1, "files table, new files only"),
+    "stream_directory_upsert": Job(stream.run_directory_upsert, 1,
+                                   "current station directory"),
 }
 
 

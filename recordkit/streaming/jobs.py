@@ -268,3 +268,22 @@ def directory_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return snaps.where(F.col("batch_id") == F.lit(last)).select(
         "station_id", "name", "region", "path", "offset")
 
+
+# -- one call per scheduled run ----------------------------------------------------------------
+
+def _runner(update, table):
+    def run(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
+        update(spark, source_dir, state_dir)
+        return table(spark, state_dir)
+    run.__doc__ = (f"Process the files landed since the last run ({update.__name__}) "
+                   f"and return the current table ({table.__name__}).")
+    return run
+
+
+run_provider_counts = _runner(update_provider_counts, provider_counts_table)
+run_station_means = _runner(update_station_means, station_means_table)
+run_hourly_word_counts = _runner(update_hourly_word_counts, hourly_word_counts_table)
+run_word_totals = _runner(update_word_totals, word_totals_table)
+run_file_ingest = _runner(ingest_new_files, ingested_files_table)
+run_directory_upsert = _runner(upsert_directory, directory_table)
+
