@@ -220,3 +220,28 @@ def test_domain_rule_job_routes_and_rejects(spark, workdir):
     assert routed > 0 and rejects.count() > 0
     assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {
         "at_count", "empty_side", "empty_provider"}
+
+
+def test_top_clicks_file_lists_lines_in_ascending_order(spark, workdir):
+    tables = data_dir("sf0.01")
+    out = os.path.join(workdir, "top")
+    result = launcher.run_job(spark, "top_clicks", [f"{tables}/measure_lines.parquet"], out)
+    parts = sorted(glob.glob(os.path.join(out, "part-*")))
+    assert len(parts) == 1
+    with open(parts[0], encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    expected = [r.line for r in sorted(result.collect(), key=lambda r: r["rank"])]
+    assert lines == expected and len(lines) == 3
+
+
+def test_prefiltered_join_uses_broadcast_semi_joins(spark):
+    plan = plan_text(stations.station_prefiltered_join_job(spark, data_dir("sf0.01")))
+    assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
+
+
+def test_total_sort_is_range_partitioned_not_single_partition(spark):
+    lines = read_table(spark, data_dir("sf0.01"), "pair_lines")
+    good = pairs.parse_sort_values(distinct_lines(lines)).where("value is not null")
+    from recordkit.operators import ordering
+    plan = plan_text(ordering.total_sort(good, ["value", "path", "offset"], 4))
+    assert "rangepartitioning" in plan and "SinglePartition" not in plan
