@@ -80,14 +80,14 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """``batch`` cut so that each part has about ``SLICE_BYTES`` of text, one row at least."""
+def text_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut so that each part has at most ``size`` bytes of text, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
     upto = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         done = upto[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(upto, done + SLICE_BYTES, "right")))
+        end = max(start + 1, int(np.searchsorted(upto, done + size, "right")))
         yield batch.slice(start, end - start)
         start = end
 
