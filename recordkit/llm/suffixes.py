@@ -25,60 +25,108 @@ from pyspark.sql import functions as F
 
 from recordkit.llm.common import documents
 from recordkit.llm.repeats import (
-    Units, compare_spans, merged, ranges_where, repeated_spans, with_ranges,
+    RunHashes, Units, compare_spans, merged, ranges_where, repeated_spans, with_ranges,
 )
 
 LENGTH = 400
 GRAM = 32
-
-
-def suffix_array(text: bytes, depth: int) -> np.ndarray:
-    """Starts of all suffixes, ordered by their first ``depth`` bytes at least."""
+# Steps of eight bytes in which suffixes are compared as numbers.
+WORDS = 4
+
+
+def sorted_suffixes(text: bytes, starts: np.ndarray, depth: int) -> np.ndarray:
+    """``starts`` ordered by the ``depth`` bytes that follow each.
+
+    Eight bytes at a time are compared as numbers. The few suffixes that are
+    still equal after ``WORDS`` steps are compared as strings.
+    """
+    words = np.ndarray((len(text) + 1,), ">u8", text + bytes(8), strides=(1,))
+    end = len(text)
+    order = starts[np.argsort(words[starts].astype(np.uint64), kind="stable")]
+    tied = np.arange(len(order))
+    group = np.zeros(len(order), np.int64)
+    for at in range(0, 8 * WORDS, 8):
+        if at:
+            here = order[tied]
+            next_word = words[np.minimum(here + at, end)].astype(np.uint64)
+            by_word = np.lexsort((next_word, group))
+            order[tied] = here[by_word]
+        else:
+            next_word, by_word = words[order].astype(np.uint64), slice(None)
+        next_word = next_word[by_word]
+        new = np.ones(len(tied) + 1, bool)
+        new[1:-1] = (next_word[1:] != next_word[:-1]) | (group[1:] != group[:-1])
+        alone = new[1:] & new[:-1]
+        group = np.cumsum(new[:-1])[~alone]
+        tied = tied[~alone]
+        if not len(tied):
+            return order
+    rest = order[tied].tolist()
+    keys = [text[i:i + depth] for i in rest]
+    order[tied] = [rest[k] for k in sorted(range(len(rest)), key=keys.__getitem__)]
+    return order
+
+
+def suffix_array(text: bytes, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Starts of suffixes, ordered by their first ``depth`` bytes at least.
+
+    With ``wanted``, a mask of starts, only these are returned, and no others are
+    sorted than those from which they follow.
+    """
     t = np.frombuffer(text, np.uint8)
     n = len(t)
     if not n:
         return np.zeros(0, np.int64)
+    wanted = np.ones(n, bool) if wanted is None else wanted
     # A suffix is smaller than its successor if the next different byte is greater.
     changes = np.append(np.flatnonzero(t[1:] != t[:-1]), n - 1)
     change = np.repeat(changes, np.diff(np.concatenate([[-1], changes])))
     rising = np.zeros(n, bool)
     inner = change < n - 1
     rising[inner] = t[change[inner] + 1] > t[change[inner]]
-    direct = np.array(sorted(np.flatnonzero(rising).tolist(), key=lambda i: text[i:i + depth]), np.int64)
+    # A falling suffix follows from its successor, so that is needed too.
+    at = np.arange(n)
+    last_wanted = np.maximum.accumulate(np.where(wanted, at, -1))
+    last_rising = np.maximum.accumulate(np.concatenate([[-1], np.where(rising, at, -1)[:-1]]))
+    needed = wanted | (last_wanted > last_rising)
+    direct = sorted_suffixes(text, np.flatnonzero(rising & needed), depth)
     bounds = np.searchsorted(t[direct], np.arange(257))
 
     order: list[np.ndarray] = []
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[t[-1]].append(np.array([n - 1]))
+    if needed[-1]:
+        waiting[t[-1]].append(np.array([n - 1]))
     for byte in range(256):
         found = waiting[byte]
         latest = np.concatenate(found) if found else np.zeros(0, np.int64)
         while len(latest):  # runs of one byte follow from their shorter ends
             latest = latest[latest > 0] - 1
-            latest = latest[t[latest] == byte]
+            latest = latest[(t[latest] == byte) & needed[latest]]
             found.append(latest)
         bucket = np.concatenate([*found, direct[bounds[byte]:bounds[byte + 1]]])
         order.append(bucket)
         before = bucket[bucket > 0] - 1
-        before = before[t[before] > byte]
+        before = before[(t[before] > byte) & needed[before]]
         first = t[before]
         by_byte = np.argsort(first, kind="stable")
         before, first = before[by_byte], first[by_byte]
         cuts = np.flatnonzero(np.diff(first)) + 1
         for part in np.split(before, cuts) if len(before) else ():
             waiting[t[part[0]]].append(part)
-    return np.concatenate(order)
+    found = np.concatenate(order)
+    return found[wanted[found]]
 
 
 def equal_neighbours(text: bytes, order: np.ndarray, length: int) -> np.ndarray:
-    """Whether each suffix shares ``length`` bytes with the one before it in ``order``."""
-    padded = text + bytes(length + 8)
-    words = np.ndarray((len(text) + length,), "<u8", padded, strides=(1,))
-    alive = np.flatnonzero(np.maximum(order[1:], order[:-1]) + length <= len(text)) + 1
-    for at in [*range(0, length - 7, 8), max(length - 8, 0)]:
-        alive = alive[words[order[alive] + at] == words[order[alive - 1] + at]]
+    """Whether each suffix shares ``length`` bytes with the one before it in ``order``.
+
+    Hashes of the prefixes rule out nearly all others; the rest are compared.
+    """
+    prefixes = RunHashes(np.frombuffer(text, np.uint8) + np.uint64(1)).all(length)
     same = np.zeros(len(order), bool)
-    same[alive] = True
+    for k in np.flatnonzero(prefixes[order[1:]] == prefixes[order[:-1]]).tolist():
+        a, b = int(order[k]), int(order[k + 1])
+        same[k + 1] = text[a:a + length] == text[b:b + length]
     return same
 
 
@@ -89,7 +137,7 @@ def repeated_windows(group: list[dict], length: int = LENGTH) -> Iterator[list[t
     times = np.zeros(len(text), np.int64)  # how often the string at each place occurs as such
     for at, x in zip(starts, group):
         times[at:at + x["windows"]] = x["n"]
-    order = suffix_array(text, length)
+    order = suffix_array(text, length, times > 0)
     heads = np.flatnonzero(~equal_neighbours(text, order, length))
     total = np.add.reduceat(times[order], heads)
     repeated = np.zeros(len(text), bool)
