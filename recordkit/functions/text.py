@@ -51,7 +51,7 @@ def split_literal(line: Column | str, separator: str) -> Column:
     ``"a<tab>b<tab>"`` with separator ``<tab>`` gives ``["a", "b"]``.
     """
     quoted = _regex_quote(separator)
-    return F.split(F.regexp_replace(_col(line), f"(?:{quoted})+$", ""), quoted)
+    return F.split(F.regexp_replace(_col(line), rf"(?:{quoted})+\z", ""), quoted)
 
 
 def _regex_quote(text: str) -> str:

@@ -4,7 +4,7 @@
         --output <folder> [--param key=value ...] [--master local[8]] [--explain]
 
 Inputs are landing tables (Parquet folders or files with ``path, offset,
-line, landed_at``); each batch job replaces its output folder. The
+line, landed_at``) or, written as ``text:<path>``, plain text files; each batch job replaces its output folder. The
 ``stream_*`` jobs take the folder where landing files arrive and keep their
 state and results in the output folder, processing only what landed since the
 previous run. ``python -m recordkit --list`` prints the job names.
@@ -41,6 +41,7 @@ JOBS: dict[str, Job] = {
     "inverted_index": Job(corpus.run_inverted_index, 1, "word TAB doc:count postings"),
     "anagram": Job(corpus.run_anagram, 1, "sorted key TAB words"),
     "text_file_ingest": Job(corpus.run_text_file_ingest, 1, "files table (Parquet)"),
+    "ingest_files": Job(corpus.run_ingest_files, 1, "whole files by path pattern (Parquet)"),
     "dept_max": Job(measures.run_dept_max, 1, "dept TAB max, floored at 0"),
     "key_mean": Job(measures.run_key_mean, 1, "key TAB mean"),
     "top_clicks": Job(measures.run_top_clicks, 1, "lines of the 3 largest click counts"),
@@ -49,6 +50,7 @@ JOBS: dict[str, Job] = {
     "salary_range": Job(salary.run_salary_range, 1, "experience TAB low-highk"),
     "station_temperature_mean": Job(weather.run_station_temperature_mean, 1,
                                     "station TAB truncated mean"),
+    "weather_table": Job(weather.run_weather_table, 1, "typed hourly readings (Parquet)"),
     "station_join": Job(stations.run_station_join, 2,
                         "directory and readings joined (kind=lookup|shuffle|one_to_many|"
                         "prefiltered)"),
@@ -68,6 +70,8 @@ JOBS: dict[str, Job] = {
     "stream_provider_counts": Job(stream.run_provider_counts, 1,
                                   "running address counts per provider"),
     "stream_station_means": Job(stream.run_station_means, 1, "running station means"),
+    "stream_current_conditions": Job(stream.run_current_conditions, 1,
+                                     "latest temperature per station"),
     "stream_hourly_word_counts": Job(stream.run_hourly_word_counts, 1,
                                      "word counts per landing hour"),
     "stream_word_totals": Job(stream.run_word_totals, 1, "running word totals"),

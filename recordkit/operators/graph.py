@@ -10,12 +10,25 @@ collected into one row.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordkit.session import shared_dir
 
 
+# Tables of visited vertices that are read side by side before they become one.
+FRONTIERS = 10
+
+
+def _check_rounds(done: int, limit: int | None) -> None:
+    """Stop with an error, never with an unfinished result, at a caller's limit."""
+    if limit is not None and done >= limit:
+        raise RuntimeError(f"no final result after {done} rounds; raise the limit or omit it")
+
+
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Both directions of every non-loop edge, as distinct ``(u, v)``."""
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u != v")
@@ -56,7 +69,7 @@ def co_targets(edges: DataFrame, src: str, dst: str, a: str = "a", b: str = "b",
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, node_col: str = "node",
-                         component_col: str = "component", max_rounds: int = 100
+                         component_col: str = "component", max_rounds: int | None = None
                          ) -> DataFrame:
     """Label every vertex with the smallest vertex of its connected component.
 
@@ -70,7 +83,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, node_col: str = "
     nodes = nodes_of(edges, src, dst, node_col)
     e = _undirected(edges, src, dst).checkpoint(eager=True)
     seen = _fingerprint(e)
-    for _ in range(max_rounds):
+    for done in count():
+        _check_rounds(done, max_rounds)
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         now = _fingerprint(e)
         if now == seen:
@@ -116,7 +130,7 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def pagerank(edges: DataFrame, src: str, dst: str, node_col: str = "node",
              score_col: str = "score", damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500) -> DataFrame:
+             max_iter: int | None = None) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
     Solves ``r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) + D/N)`` where
@@ -131,13 +145,16 @@ def pagerank(edges: DataFrame, src: str, dst: str, node_col: str = "node",
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u != v").distinct()
     nodes = nodes_of(edges, src, dst, "u")
     n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("u").alias(node_col), F.lit(0.0).alias(score_col))
     out_deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("out"))
     ranks = (nodes.join(out_deg, "u", "left")
              .select("u", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("r"))
              .checkpoint(eager=True))
     e = e.checkpoint(eager=True)
     dangling = ranks.agg(F.sum(F.when(F.col("out") == 0, F.col("r")))).first()[0] or 0.0
-    for _ in range(max_iter):
+    for done in count():
+        _check_rounds(done, max_iter)
         teleport = (1 - damping) / n + damping * dangling / n
         new = _pagerank_step(ranks, e, teleport, damping).checkpoint(eager=True)
         delta, dangling = new.agg(
@@ -173,7 +190,7 @@ def _pagerank_step(ranks: DataFrame, e: DataFrame, teleport: float, damping: flo
 
 def hops_to_target(edges: DataFrame, src: str, dst: str, target: DataFrame,
                    node_col: str = "node", hops_col: str = "hops",
-                   max_rounds: int = 10_000) -> DataFrame:
+                   max_rounds: int | None = None) -> DataFrame:
     """Fewest edges from every vertex that can reach the target vertex.
 
     Breadth-first search backwards from the target: each round joins the
@@ -183,16 +200,18 @@ def hops_to_target(edges: DataFrame, src: str, dst: str, target: DataFrame,
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct() \
         .checkpoint(eager=True)
-    visited = target.select(F.col(target.columns[0]).alias("u"),
-                            F.lit(0).alias("hops")).checkpoint(eager=True)
-    frontier = visited
-    for depth in range(1, max_rounds + 1):
-        nxt = (e.join(frontier.select(F.col("u").alias("v")), "v")
-               .select("u").distinct()
-               .join(visited.select("u"), "u", "left_anti")
-               .withColumn("hops", F.lit(depth))).checkpoint(eager=True)
-        if nxt.limit(1).count() == 0:
-            break
-        visited = visited.unionByName(nxt).checkpoint(eager=True)
-        frontier = nxt
-    return visited.select(F.col("u").alias(node_col), F.col("hops").cast("int").alias(hops_col))
+    frontier = target.select(F.col(target.columns[0]).alias("u"),
+                             F.lit(0).alias("hops")).checkpoint(eager=True)
+    parts = [frontier]
+    for depth in count(1):
+        visited = reduce(DataFrame.unionByName, parts)
+        frontier = (e.join(frontier.select(F.col("u").alias("v")), "v")
+                    .select("u").distinct()
+                    .join(visited.select("u"), "u", "left_anti")
+                    .withColumn("hops", F.lit(depth))).checkpoint(eager=True)
+        if frontier.isEmpty():
+            return visited.select(F.col("u").alias(node_col), F.col("hops").cast("int").alias(hops_col))
+        _check_rounds(depth, max_rounds)
+        parts.append(frontier)
+        if len(parts) > FRONTIERS:
+            parts = [reduce(DataFrame.unionByName, parts).checkpoint(eager=True)]

@@ -46,10 +46,10 @@ def run_citation_inversion(spark: SparkSession, input_path: str, output: str) ->
 def valid_pairs(lines: DataFrame) -> DataFrame:
     """Numeric ``(citing, cited)`` pairs, one per valid line (repeats kept)."""
     parts = F.split("line", ",")
-    strip = r'^[ "]+|[ "]+$'
+    strip = r'^[ "]+|[ "]+\z'
     left = F.regexp_replace(F.get(parts, 0), strip, "")
     right = F.regexp_replace(F.get(parts, 1), strip, "")
-    ok = (F.size(parts) == 2) & left.rlike("^[0-9]+$") & right.rlike("^[0-9]+$")
+    ok = (F.size(parts) == 2) & left.rlike(r"^[0-9]+\z") & right.rlike(r"^[0-9]+\z")
     return lines.where(ok).select(left.try_cast("bigint").alias("citing"),
                                   right.try_cast("bigint").alias("cited")).where(
         F.col("citing").isNotNull() & F.col("cited").isNotNull())
@@ -107,6 +107,32 @@ def citation_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 "patent", "hops")
 
 
+def year_cohorts(pairs: DataFrame, grants: DataFrame) -> DataFrame:
+    """Citations per grant year of the cited patent and years between the two grants.
+
+    ``grants`` has ``patent, year``. Citations are added up per cited patent and
+    citing year before the cited patent's year is looked up, so that patents
+    cited very often don't make one large join partition.
+    """
+    years = grants.groupBy("patent").agg(F.min("year").alias("year"))
+    citing = years.select(F.col("patent").alias("citing"), F.col("year").alias("citing_year"))
+    cited = years.select(F.col("patent").alias("cited"), F.col("year").alias("cohort"))
+    counts = pairs.join(citing, "citing", "left").groupBy("cited", "citing_year").agg(
+        F.count("*").alias("n"))
+    sizes = years.groupBy(F.col("year").alias("cohort")).agg(F.count("*").alias("cohort_patents"))
+    return (counts.join(cited, "cited", "left")
+            .groupBy("cohort", (F.col("citing_year") - F.col("cohort")).alias("age"))
+            .agg(F.sum("n").alias("citations")).join(sizes, "cohort", "left")
+            .select(F.col("cohort").cast("int"), F.col("age").cast("int"), "citations",
+                    "cohort_patents"))
+
+
+def citation_year_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Citation age per grant-year cohort."""
+    grants = valid_pairs(read_lines(spark, tables_dir, "patent_lines")).toDF("patent", "year")
+    return year_cohorts(_pairs(spark, tables_dir), grants)
+
+
 # -- reference SQL (DuckDB, tables registered as views) ---------------------------
 
 _LINES = f"with l as ({sp.distinct_lines('citation_lines')})"

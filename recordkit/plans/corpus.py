@@ -15,9 +15,9 @@ from recordkit.functions import text as tx
 from recordkit.plans import sql_parts as sp
 from recordkit.operators import ordering
 from recordkit.operators import text as tops
-from recordkit.sinks import write_text
+from recordkit.sinks import check_output, write_text
 from recordkit.sources import (
-    delivered_lines, distinct_lines, read_landing, read_lines, read_table,
+    delivered_lines, distinct_lines, ingest_files, read_landing, read_lines, read_table,
 )
 
 TABLE = "corpus_lines"
@@ -233,6 +233,15 @@ def text_file_ingest_job(spark: SparkSession, tables_dir: str,
     return files_table(_lines(spark, tables_dir), path_regex)
 
 
+def run_ingest_files(spark: SparkSession, folder: str, output: str,
+                     path_regex: str = DEFAULT_PATH_REGEX) -> DataFrame:
+    """Load the files under ``folder`` whose whole path matches into a Parquet table."""
+    check_output(output, [folder])
+    result = ingest_files(spark, folder, path_regex)
+    result.write.mode("overwrite").parquet(output)
+    return result
+
+
 def run_text_file_ingest(spark: SparkSession, input_path: str, output: str,
                          path_regex: str = DEFAULT_PATH_REGEX) -> DataFrame:
     """Write the files table as Parquet; a rerun replaces it."""
@@ -241,6 +250,35 @@ def run_text_file_ingest(spark: SparkSession, input_path: str, output: str,
     return result
 
 
+# White space and punctuation of any script; symbols, digits and accents are kept.
+UNIMPORTANT = r"[\p{IsWhite_Space}\p{P}]+"
+
+
+def near_duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Lines that equal a different line apart from case, punctuation and spacing.
+
+    Equal lines are counted first, so a line printed very often is one row when
+    its group is formed.
+    """
+    rows = lines.select("path", "offset", "line", F.regexp_replace(
+        tx.lower_code_points("line"), UNIMPORTANT, "").alias("form")).where("form <> ''")
+    texts = rows.groupBy("form", "line").agg(F.count("*").alias("n"),
+                                             F.min(F.struct("path", "offset")).alias("first"))
+    groups = texts.groupBy("form").agg(
+        F.min("first").alias("first"), F.sum("n").alias("group_lines"),
+        F.count("*").alias("group_texts")).where("group_texts > 1")
+    return rows.join(groups, "form").select(
+        "path", "offset", "line", F.col("first.path").alias("first_path"),
+        F.col("first.offset").alias("first_offset"), "group_lines", "group_texts")
+
+
+def corpus_near_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate lines among the corpus and its reprints."""
+    both = [read_lines(spark, tables_dir, t).select("path", "offset", "line")
+            for t in (TABLE, "reprint_lines")]
+    return near_duplicate_lines(both[0].unionByName(both[1]).distinct())
+
+
 # -- reference SQL (DuckDB, tables registered as views) ---------------------------
 
 _LINES = f"with l as ({sp.distinct_lines('corpus_lines')})"

@@ -95,8 +95,8 @@ def parse_scores(lines: DataFrame) -> DataFrame:
     age, score = numbers.parse_int(F.get(parts, 1)), numbers.parse_int(F.get(parts, 3))
     name = F.get(parts, 0)
     reason = (F.when(F.size(parts) != 4, "field_count")
-              .when(age.isNull(), "age")
-              .when(score.isNull(), "score")
+              .when(~F.get(parts, 1).rlike(numbers.INTEGER_PATTERN), "age")
+              .when(~F.get(parts, 3).rlike(numbers.INTEGER_PATTERN), "score")
               .when(name == "", "name"))
     return lines.select("path", "offset", "line", name.alias("name"), age.alias("age"),
                         F.get(parts, 2).alias("gender"), score.alias("score"),

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from recordkit.functions import numbers, text as tx
 from recordkit.plans import sql_parts as sp
 from recordkit.operators import aggregates as agg
-from recordkit.sinks import write_with_rejects
+from recordkit.sinks import check_output, write_with_rejects
 from recordkit.sources import Slice, delivered_lines, distinct_lines, read_landing, read_lines
 from recordkit.sources.text import slice_col
 
@@ -195,6 +196,103 @@ def station_temperature_trend(spark: SparkSession, tables_dir: str,
     return fit.where(F.col("years") >= min_years)
 
 
+# -- typed readings, gaps and anomalies ---------------------------------------------
+
+MEASURES = ["air_temp", "dew_point", "sea_level_pressure", "wind_direction", "wind_speed",
+            "sky_cover", "precip_1h", "precip_6h"]
+
+
+def typed_readings(lines: DataFrame) -> DataFrame:
+    """Station, hour and all eight measures per line, with ``reason`` for unusable ones.
+
+    ``reason`` is NULL for a good line, else ``hour`` (no real date and hour) or
+    the first measure that is cut off or no integer. Missing values are NULL.
+    """
+    values = {m: _int_slice(Slice(m, 15 + 6 * k, 5)) for k, m in enumerate(MEASURES)}
+    rows = parse_readings(lines).select(
+        "path", "offset", "line", "landed_at", "station",
+        observation_time().cast("timestamp").alias("hour"),
+        *[v.alias(m) for m, v in values.items()])
+    reason = F.when(F.col("hour").isNull(), "hour")
+    for m in MEASURES:
+        reason = reason.when(F.col(m).isNull(), m)
+    return rows.withColumn("reason", reason).withColumns(
+        {m: F.nullif(F.col(m), F.lit(MISSING)) for m in MEASURES})
+
+
+def hourly_weather(lines: DataFrame) -> DataFrame:
+    """One row per station and hour: the good line that landed last, then the last by position."""
+    good = typed_readings(lines).where(F.col("reason").isNull())
+    order = F.struct(F.col("landed_at").isNotNull(), "landed_at", "path", "offset")
+    best = good.groupBy("station", "hour").agg(
+        F.max_by(F.struct(*MEASURES, "path", "offset"), order).alias("b"))
+    return best.select("station", "hour", "b.*")
+
+
+def weather_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed hourly weather table; copies of a line cannot change the winner."""
+    return hourly_weather(delivered_lines(spark, tables_dir, TABLE))
+
+
+def run_weather_table(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Write the weather table to ``<output>/readings`` and unusable lines to ``quarantine``."""
+    check_output(output, [input_path])
+    lines = distinct_lines(read_landing(spark, input_path))
+    result = hourly_weather(lines)
+    result.write.mode("overwrite").parquet(f"{output.rstrip('/')}/readings")
+    typed_readings(lines).where(F.col("reason").isNotNull()).select(
+        "path", "offset", "line", "reason").write.mode("overwrite").parquet(
+        f"{output.rstrip('/')}/quarantine")
+    return result
+
+
+def timed_temperatures(lines: DataFrame) -> DataFrame:
+    """Lines with a real date and hour and a temperature: ``hour`` and ``temp`` per line."""
+    rows = parse_readings(lines).where(valid("temperature"))
+    return rows.select("path", "offset", "station", observation_time().cast("timestamp").alias("hour"),
+                       F.col("temperature").alias("temp")).where(F.col("hour").isNotNull())
+
+
+def temperature_gaps(readings: DataFrame) -> DataFrame:
+    """Unbroken runs of hours without a temperature between two hours with one.
+
+    The previous hour is looked up within a station's year, so a station with
+    very many readings is spread over its years; gaps across the turn of a year
+    come from one row per station and year.
+    """
+    hours = readings.select("station", F.expr("unix_seconds(hour) div 3600").alias("h"),
+                            F.year("hour").alias("year")).distinct()
+    inside = hours.withColumn("before", F.lag("h").over(
+        Window.partitionBy("station", "year").orderBy("h"))).select("station", "before", "h")
+    years = hours.groupBy("station", "year").agg(F.min("h").alias("h"), F.max("h").alias("last"))
+    across = years.withColumn("before", F.lag("last").over(
+        Window.partitionBy("station").orderBy("year"))).select("station", "before", "h")
+    at = lambda hour: F.timestamp_seconds(hour * 3600)
+    return inside.unionByName(across).where(F.col("h") - F.col("before") > 1).select(
+        "station", at(F.col("before") + 1).alias("gap_start"), at(F.col("h") - 1).alias("gap_end"),
+        (F.col("h") - F.col("before") - 1).alias("missing_hours"))
+
+
+def station_hourly_temperature_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages per station; copies of a line cover no further hour."""
+    return temperature_gaps(timed_temperatures(delivered_lines(spark, tables_dir, TABLE)))
+
+
+def temperature_anomalies(readings: DataFrame, spreads: float = 3.0) -> DataFrame:
+    """Readings more than ``spreads`` standard deviations from their station's month."""
+    rows = readings.withColumn("month", F.month("hour"))
+    usual = rows.groupBy("station", "month").agg(F.avg("temp").alias("normal"),
+                                                 F.stddev_samp("temp").alias("spread"))
+    far = F.abs(F.col("temp") - F.col("normal")) > spreads * F.col("spread")
+    return rows.join(usual.where("spread > 0"), ["station", "month"]).where(far).select(
+        "path", "offset", "station", "hour", "temp", "normal", "spread")
+
+
+def station_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faulty sensors and extreme weather: readings far from the usual for the month."""
+    return temperature_anomalies(timed_temperatures(read_lines(spark, tables_dir, TABLE)))
+
+
 # -- reference SQL (DuckDB, tables registered as views) ---------------------------
 
 def _slice_int(start: int, length: int) -> str:

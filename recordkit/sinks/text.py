@@ -46,7 +46,7 @@ def check_output(output: str, inputs: Sequence[str] = ()) -> None:
     """Refuse an output folder equal to, or containing, an input path."""
     out = output.rstrip("/")
     for path in inputs:
-        p = path.rstrip("/")
+        p = path.removeprefix("text:").rstrip("/")
         if p == out or p.startswith(out + "/"):
             raise ValueError(f"output {output!r} would overwrite input {path!r}")
 

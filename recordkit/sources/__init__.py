@@ -2,7 +2,6 @@
 
 from recordkit.sources.landing import (
     LANDING_SCHEMA, delivered_lines, distinct_lines, read_landing, read_lines, read_table, table_path,
-    with_copies,
 )
 from recordkit.sources.text import (
     Slice, fields_of, ingest_files, read_delimited, read_fixed_width, read_key_value, read_tagged,
@@ -12,5 +11,5 @@ from recordkit.sources.text import (
 __all__ = [
     "LANDING_SCHEMA", "Slice", "delivered_lines", "distinct_lines", "fields_of", "ingest_files", "read_delimited",
     "read_fixed_width", "read_key_value", "read_landing", "read_lines", "read_table",
-    "read_tagged", "read_text_files", "table_path", "with_copies",
+    "read_tagged", "read_text_files", "table_path",
 ]

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordkit.sources.text import read_text_files
+
 LANDING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("offset", T.LongType(), False),
@@ -23,14 +25,23 @@ LANDING_SCHEMA = T.StructType([
 
 LINE_KEY = ["path", "offset"]
 
+# Marks an input path as plain text files.
+TEXT = "text:"
+
 
 def read_landing(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read a landing table stored as Parquet (a file or a folder of files).
 
+    A path that begins with ``text:`` names plain text files or folders of them
+    instead. Their lines are distinct as they are.
+
     A table written by the copy-removal job keeps its ``copies`` column, which
     tells :func:`distinct_lines` that the rows are already distinct.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    if all(p.startswith(TEXT) for p in paths):
+        return read_text_files(spark, [p.removeprefix(TEXT) for p in paths]).withColumn(
+            "copies", F.lit(1).cast("bigint"))
     df = spark.read.parquet(*paths)
     extra = ["copies"] if "copies" in df.columns else []
     return df.select("path", "offset", "line", "landed_at", *extra)
@@ -84,11 +95,3 @@ def delivered_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     """
     df = read_table(spark, tables_dir, name)
     return df.drop("copies") if "copies" in df.columns else df
-
-
-def with_copies(lines: DataFrame) -> DataFrame:
-    """One row per ``(path, offset)`` with the number of delivered copies."""
-    return (lines.groupBy(*LINE_KEY)
-            .agg(F.first("line").alias("line"),
-                 F.first("landed_at").alias("landed_at"),
-                 F.count(F.lit(1)).alias("copies")))

@@ -27,7 +27,7 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str],
     (the split's start byte plus the row's index inside the split); it is an
     ordering key rather than a byte offset.
     """
-    reader = spark.read
+    reader = spark.read.option("lineSep", "\n")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     paths = [paths] if isinstance(paths, str) else list(paths)

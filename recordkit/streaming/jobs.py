@@ -34,24 +34,14 @@ def landing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.readStream.schema(LANDING_SCHEMA).parquet(source_dir)
 
 
-# How long a line position is remembered for de-duplication. Lines arrive in
-# landing-time order and a re-delivered copy carries its original landing
-# time, so a copy older than this is late data and is dropped.
-DEDUP_WINDOW = "7 days"
+def new_lines(stream: DataFrame) -> DataFrame:
+    """The stream with re-delivered copies removed, however late they come.
 
-
-def new_lines(stream: DataFrame, window: str = DEDUP_WINDOW) -> DataFrame:
-    """The stream with re-delivered copies removed, keeping bounded state.
-
-    A watermark on the landing time lets Spark forget a line position once
-    the stream has moved ``window`` past it, so the de-duplication state
-    holds only recent positions instead of every line ever seen. Lines
-    without a landing time are kept and de-duplicated too.
+    Every line position stays in the state, in RocksDB on disk: about 50 bytes a
+    line. A watermark would keep the state small, but would lose lines that are
+    delivered for the first time after it, and count copies after it again.
     """
-    return (stream.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-            .withWatermark("_landed", window)
-            .dropDuplicatesWithinWatermark(["path", "offset"])
-            .drop("_landed"))
+    return stream.dropDuplicates(["path", "offset"])
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -116,26 +106,38 @@ def station_means_table(spark: SparkSession, state_dir: str) -> DataFrame:
                        .cast("int").alias("mean_temp"), "n")
 
 
-# -- word counts per landing hour -----------------------------------------------------------
+# -- latest reading per station -----------------------------------------------------------
+
+def update_current_conditions(spark: SparkSession, source_dir: str, state_dir: str) -> None:
+    """Keep each station's latest temperature, whatever order readings land in.
+
+    The latest hour wins, then the last line by position; copies change nothing.
+    """
+    use_rocksdb_state(spark)
+    rows = weather.timed_temperatures(landing_stream(spark, source_dir))
+    best = rows.groupBy("station").agg(F.max(F.struct("hour", "path", "offset", "temp")).alias("b"))
+    log = _log(state_dir, "current")
+    run_available(best.select("station", "b.*"), state_dir, lambda df, bid: log.write(df, bid))
+
 
-# How far landing times may run behind the newest one before an hour is final.
-HOUR_WATERMARK = "2 hours"
+def current_conditions_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current ``(station, hour, temp, path, offset)`` rows."""
+    return _log(state_dir, "current").latest(
+        spark, ["station"], ["hour", "temp", "path", "offset"],
+        "station string, hour timestamp, temp int, path string, offset bigint")
 
 
+# -- word counts per landing hour -----------------------------------------------------------
+
 def update_hourly_word_counts(spark: SparkSession, source_dir: str, state_dir: str) -> None:
     """Count tokens per landing hour as lines land.
 
-    Lines land in ``landed_at`` order, so a watermark on it lets Spark drop the
-    de-duplication and count state of every hour once it is complete; the
-    state then holds only the last few hours however long the stream runs.
-    Lines without a landing time are ignored.
+    A line counts for its landing hour however late it arrives, so no hour is
+    ever closed. Lines without a landing time are ignored.
     """
     use_rocksdb_state(spark)
-    lines = (landing_stream(spark, source_dir)
-             .where(F.col("landed_at").isNotNull())
-             .withColumn("landed", F.col("landed_at").cast("timestamp"))
-             .withWatermark("landed", HOUR_WATERMARK)
-             .dropDuplicatesWithinWatermark(["path", "offset"]))
+    lines = new_lines(landing_stream(spark, source_dir)).where(
+        F.col("landed_at").isNotNull()).withColumn("landed", F.col("landed_at").cast("timestamp"))
     toks = tops.tokenize(lines, "line", keep=["landed"])
     counts = toks.groupBy(F.window("landed", "1 hour"), "word").agg(
         F.count(F.lit(1)).alias("count"))
@@ -155,7 +157,7 @@ def hourly_word_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def update_word_totals(spark: SparkSession, source_dir: str, state_dir: str) -> None:
     """Merge the counts of newly landed corpus lines into the running totals.
 
-    The de-duplication state is the record of recently counted line positions
+    The de-duplication state is the record of all counted line positions
     (see :func:`new_lines`); the aggregation state holds each word's total and
     latest landing time. Each
     micro-batch writes the new totals of the words it touched.
@@ -184,29 +186,31 @@ _FILES_SCHEMA = ("path string, length bigint, line_count bigint, landed_at times
 
 def ingest_new_files(spark: SparkSession, source_dir: str, state_dir: str,
                      path_regex: str = corpus.DEFAULT_PATH_REGEX) -> None:
-    """Append the files table rows of newly visible files.
+    """Add newly visible files to the files table and bring grown ones up to date.
 
-    Each micro-batch holds whole files. Paths already in the progress record
-    (written by earlier batches) are skipped; the batch then writes its file
-    rows and its progress record under its own batch id, so a replayed batch
-    replaces its own output and never duplicates a file.
+    The progress record holds the delivered lines of every batch. A batch
+    rebuilds just the files that it has lines of, from all of their lines so
+    far, and writes them under its own batch id, so a replayed batch replaces
+    its own output. The newest row of a path is the valid one.
     """
     shared_dir(spark)
     table, progress = _log(state_dir, "files"), _log(state_dir, "progress")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        done = progress.before(spark, batch_id, "path string").select("path")
-        fresh = batch.dropDuplicates(["path", "offset"]).join(done, "path", "left_anti")
-        files = corpus.files_table(fresh, path_regex).checkpoint(eager=True)
-        table.write(files, batch_id)
-        progress.write(files.select("path"), batch_id)
+        progress.write(batch, batch_id)
+        lines = progress.read(spark).where(F.col("batch_id") <= batch_id)
+        touched = lines.where(F.col("batch_id") == batch_id).select("path").distinct()
+        own = lines.join(touched, "path", "left_semi").drop("batch_id").dropDuplicates(
+            ["path", "offset"])
+        table.write(corpus.files_table(own, path_regex), batch_id)
 
     run_available(landing_stream(spark, source_dir), state_dir, on_batch, "append")
 
 
 def ingested_files_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every ingested file, one row per path."""
-    return _log(state_dir, "files").read(spark, _FILES_SCHEMA).drop("batch_id")
+    """Every ingested file as it is now, one row per path."""
+    return _log(state_dir, "files").latest(
+        spark, ["path"], ["length", "line_count", "landed_at", "content"], _FILES_SCHEMA)
 
 
 # -- station directory upsert ---------------------------------------------------------------------
@@ -223,7 +227,7 @@ def directory_winner_order():
 
 def usable_directory_lines(lines: DataFrame) -> DataFrame:
     """Three-field directory lines whose id is exactly five ASCII digits."""
-    return directory_lines(lines).where(F.col("station_id").rlike("^[0-9]{5}$"))
+    return directory_lines(lines).where(F.col("station_id").rlike(r"^[0-9]{5}\z"))
 
 
 def merge_directory(current: DataFrame, lines: DataFrame) -> DataFrame:
@@ -282,6 +286,7 @@ def _runner(update, table):
 
 run_provider_counts = _runner(update_provider_counts, provider_counts_table)
 run_station_means = _runner(update_station_means, station_means_table)
+run_current_conditions = _runner(update_current_conditions, current_conditions_table)
 run_hourly_word_counts = _runner(update_hourly_word_counts, hourly_word_counts_table)
 run_word_totals = _runner(update_word_totals, word_totals_table)
 run_file_ingest = _runner(ingest_new_files, ingested_files_table)

@@ -34,8 +34,8 @@ class BatchLog:
         """Every row with its ``batch_id``; empty when nothing was written yet."""
         try:
             return spark.read.parquet(self.root)
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return spark.createDataFrame([], f"{schema}, batch_id int")
 

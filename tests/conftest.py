@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session and helpers to build landing rows."""
+"""Shared fixtures: one local Spark session and a fresh folder per test."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
 import tempfile
@@ -12,7 +11,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from recordkit.session import build_session, ensure_checkpoint_dir
-from recordkit.sources import LANDING_SCHEMA
 
 
 @pytest.fixture(scope="session")
@@ -29,20 +27,3 @@ def spark():
 def workdir():
     """A fresh folder for one test's output."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-LANDED = dt.datetime(2026, 1, 2, 3, 4, 5)
-
-
-def landing(spark, files: dict[str, list[str]], landed_at=LANDED, repeat: int = 1):
-    """A landing table from ``{path: [lines]}`` with true byte offsets.
-
-    ``repeat`` delivers every row that many times, as a re-delivered block.
-    """
-    rows = []
-    for path, lines in files.items():
-        offset = 0
-        for line in lines:
-            rows.extend([(path, offset, line, landed_at)] * repeat)
-            offset += len(line.encode("utf-8")) + 1
-    return spark.createDataFrame(rows, LANDING_SCHEMA)

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import landing
+from landing_rows import landing
 from recordkit import launcher
 from recordkit.plans import corpus, pairs, stations
 from recordkit.sinks import write_routed, write_text

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import landing
+from landing_rows import landing
 from recordkit.operators import aggregates as agg
 from recordkit.plans import citations, corpus, mail, measures, pairs, people, salary, stations
 from recordkit.plans import weather

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import landing
+from landing_rows import landing
 from recordkit.plans import corpus, learning, mail, weather
 from reference import data_dir
 

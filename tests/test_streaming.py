@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import landing
+from landing_rows import landing
 from recordkit.plans import corpus
 from recordkit.streaming import jobs
 
