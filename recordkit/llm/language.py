@@ -34,6 +34,8 @@ TRAINING_CHARS = 20_000
 LANDMARKS = 128
 RIDGE = 1e-2
 BLOCK = 4096
+# Blocks compared at once; bounds the memory of very long texts.
+BLOCKS_AT_ONCE = 512
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
 _GAP = bytes(ORDERS[-1])
@@ -53,14 +55,14 @@ def _grams(data: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _blocks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as one array of bytes, each byte's block, and each text's first block."""
+    """All texts as one array of bytes, where each block begins, and each text's first block."""
     clean = [t.replace(b"\0", b" ") + _GAP for t in texts]
     sizes = np.array([len(t) for t in clean])
     counts = -(-sizes // BLOCK)
     first = np.concatenate([[0], np.cumsum(counts)])
     lengths = np.full(first[-1], BLOCK)
     lengths[first[1:] - 1] = sizes - (counts - 1) * BLOCK
-    return (np.frombuffer(b"".join(clean), np.uint8), np.repeat(np.arange(first[-1]), lengths), first)
+    return np.frombuffer(b"".join(clean), np.uint8), np.concatenate([[0], np.cumsum(lengths)]), first
 
 
 @dataclass
@@ -80,17 +82,26 @@ class KernelClassifier:
 
     def scores(self, texts: list[bytes], table: np.ndarray) -> np.ndarray:
         """One row per text, one score per language: the mean over the text's blocks."""
-        data, block, first = _blocks(texts)
-        present = _presence(data, block, first[-1], table, len(self.grams))
-        found = _kernel(present, self.landmarks) @ self.weights
+        data, bounds, first = _blocks(texts)
+        found = self.compared(data, bounds, table) @ self.weights
         return np.add.reduceat(found, first[:-1]) / np.diff(first)[:, None]
 
-
-def _presence(data, block, n: int, table: np.ndarray, width: int) -> np.ndarray:
-    present = np.zeros((n, width + 1), np.float32)
-    for key in _grams(data):
-        real = data != 0
-        present[block[real], table[key[real]]] = 1
+    def compared(self, data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """The kernel of every block with every landmark."""
+        return np.vstack([
+            _kernel(_presence(data, bounds[k:k + BLOCKS_AT_ONCE + 1], table, len(self.grams)),
+                    self.landmarks)
+            for k in range(0, len(bounds) - 1, BLOCKS_AT_ONCE)])
+
+
+def _presence(data: np.ndarray, bounds: np.ndarray, table: np.ndarray, width: int) -> np.ndarray:
+    """Which known sequences start in each of the blocks between ``bounds``."""
+    start, end = bounds[0], bounds[-1]
+    real = np.flatnonzero(data[start:end])
+    block = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[real]
+    present = np.zeros((len(bounds) - 1, width + 1), np.float32)
+    for key in _grams(data[start:end + ORDERS[-1] - 1]):
+        present[block, table[key[real]]] = 1
     return present[:, :width]
 
 
@@ -106,20 +117,20 @@ def fit(texts: list[bytes], labels: list[str], landmarks: int = LANDMARKS,
     languages = sorted(set(labels))
     if not languages:
         return None
-    data, block, first = _blocks(texts)
+    data, bounds, first = _blocks(texts)
     label = np.repeat([languages.index(x) for x in labels], np.diff(first))
     rng = np.random.default_rng(0)
     chosen = np.concatenate([rng.permutation(np.flatnonzero(label == k))[:-(-landmarks // len(languages))]
                              for k in range(len(languages))])
-    ours = np.isin(block, chosen) & (data != 0)
+    ours = np.repeat(np.isin(np.arange(len(label)), chosen), np.diff(bounds)) & (data != 0)
     counts = np.zeros(1 << 24, np.int32)
     for key in _grams(data):
         counts += np.bincount(key[ours], minlength=1 << 24).astype(np.int32)
     grams = np.flatnonzero(counts > 1)[:65_000]
     model = KernelClassifier(languages, grams, np.zeros(0), np.zeros(0))
-    present = _presence(data, block, first[-1], model.lookup(), len(grams))
-    model.landmarks = present[chosen]
-    k = _kernel(present, model.landmarks).astype(np.float64)
+    table = model.lookup()
+    model.landmarks = np.vstack([_presence(data, bounds[c:c + 2], table, len(grams)) for c in chosen])
+    k = model.compared(data, bounds, table).astype(np.float64)
     among = np.eye(k.shape[1]) * 1e-6
     among[:-1, :-1] += k[chosen][:, :-1]
     target = np.where(label[:, None] == np.arange(len(languages)), 1.0, -1.0)

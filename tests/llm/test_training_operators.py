@@ -188,3 +188,11 @@ def test_chat_windows_hold_every_turn_once(spark):
         learned = "".join(t[3] or "" for t in own if t[2] == "assistant")
         assert (r.n_turns, r.turns_sha256) == (40, hashlib.sha256(said.encode()).hexdigest())
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_long_texts_score_alike_in_any_number_of_steps(monkeypatch):
+    texts = [b"tha ing er " * 3000, b"que oi " * 900, b"x"]
+    model = language.fit(texts[:2], ["xx", "yy"])
+    whole = model.scores(texts, model.lookup())
+    monkeypatch.setattr(language, "BLOCKS_AT_ONCE", 2)
+    assert np.allclose(model.scores(texts, model.lookup()), whole)
