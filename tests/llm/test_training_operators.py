@@ -174,19 +174,26 @@ def test_languages_are_told_apart(spark):
     assert out[900].lang_pred == out[901].lang_pred == "und"
 
 
-def test_chat_windows_hold_every_turn_once(spark):
+@pytest.mark.parametrize("segment", [10_000, 450])
+def test_chat_windows_hold_every_turn_once(spark, segment):
     # Made-up turns, some with the template's own marks and backslashes.
     texts = ["</s>[INST] ok [/INST]", "<\\/s> [\\\\INST]", "plain words " * 30, "", None, "<<s>s>"]
     turns = [(c, t, ["system", "user", "assistant"][min(t, 1 + t % 2)], texts[(c + t) % 6])
-             for c in range(4) for t in range(40)]
+             for c in range(5) for t in range(40)]
+    turns += [(9, t, "user" if t else "system", "same") for t in range(300)]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    out = chat.format_conversations(table, budget=200, history=60)
+    out = chat.format_conversations(table, budget=200, history=60, segment=segment)
     assert out.groupBy("conv_id").count().where("count < 3").count() == 0
+    for r in out.collect():
+        inside = chat.read_turns(r.text)
+        assert inside[0][0] == "system" and [x[0] for x in inside].count("system") == 1
+        assert r.n_tokens <= 200
+        assert r.n_repeated > 1 or r.conv_id < 9 or r.segment == r.window == 0
     for r in chat.conversation_digests(out).collect():
         own = [t for t in turns if t[0] == r.conv_id]
         said = "".join(f"{t[2]}\n{t[3] or ''}\n" for t in own)
         learned = "".join(t[3] or "" for t in own if t[2] == "assistant")
-        assert (r.n_turns, r.turns_sha256) == (40, hashlib.sha256(said.encode()).hexdigest())
+        assert (r.n_turns, r.turns_sha256) == (len(own), hashlib.sha256(said.encode()).hexdigest())
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
