@@ -15,7 +15,6 @@ gives an empty result. Further columns are ignored.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,9 @@ from recordkit.llm.repeats import (
 )
 
 LENGTH = 400
-GRAM = 32
+# Bytes of the runs that bring strings together. Short ones are phrases, which repeat by
+# chance ever more often as a corpus grows.
+GRAM = 100
 # Steps of eight bytes in which suffixes are compared as numbers.
 WORDS = 4
 
