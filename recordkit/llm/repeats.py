@@ -9,7 +9,7 @@ out by key, and the operators compare whole windows in each group.
 
 Two bit maps of fixed size (8 MB) tell the tasks which keys are repeated. With
 more keys than bits they let more spans through, which costs time and never
-changes a result. Equal spans are merged before they are dealt out. Where a
+changes a result. Each task merges equal spans before they are dealt out. Where a
 key still has more than ``CROWDED`` different spans, as around a passage that very
 many documents quote, its windows are keyed by all of their units instead.
 """
@@ -191,6 +191,35 @@ def repeated_spans(docs: DataFrame, read: Callable[[pa.Array], Units], length: i
 
 # Content that is compared at once, unless one key has more.
 GROUP_BYTES = 1 << 19
+# Spans that a task gathers to merge equal ones.
+TASK_BYTES = 32 << 20
+_SPAN = ("key bigint, digest binary, doc_id bigint, row bigint, pos bigint, windows bigint, "
+         "content binary")
+
+
+def _merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal spans as one row: the first in document order, and ``n``, how many they are."""
+    def merge(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        digest = np.frombuffer(b"".join(rows["digest"].to_pylist()), np.uint64).reshape(-1, 2)
+        order = np.lexsort((*(rows[c].to_numpy() for c in ("pos", "row", "doc_id")), *digest.T))
+        new = np.ones(len(order), bool)
+        new[1:] = (digest[order[1:]] != digest[order[:-1]]).any(1)
+        first = np.flatnonzero(new)
+        counts = pa.array(np.diff(np.append(first, len(order))), pa.int64())
+        yield from rows.take(pa.array(order[first])).append_column("n", counts) \
+            .combine_chunks().to_batches()
+
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.nbytes
+        if size > TASK_BYTES:
+            yield from merge(held)
+            held, size = [], 0
+    if held:
+        yield from merge(held)
 
 
 def compare_spans(spans: DataFrame, compare: Callable[[list[dict]], Iterator[list[tuple[int, int]]]]
@@ -202,22 +231,22 @@ def compare_spans(spans: DataFrame, compare: Callable[[list[dict]], Iterator[lis
     ranges of windows that are repeats at its first occurrence. ``later`` ranges,
     those of further occurrences, are all of their windows.
     """
-    order = F.struct(F.coalesce("doc_id", F.lit(-2 ** 63)).alias("doc_id"), "row", "pos")
-    different = spans.groupBy("key", "digest").agg(
-        F.count("*").alias("n"), F.min(order).alias("first"), F.first("windows").alias("windows"),
-        F.first("content").alias("content"))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, size = [], 0
+        group: dict[bytes, dict] = {}
+        size, key = 0, None
         for batch in batches:
             for row in batch.to_pylist():
-                if size >= GROUP_BYTES and row["key"] != group[-1]["key"]:
-                    yield result(group)
-                    group, size = [], 0
-                group.append(row)
-                size += len(row["content"])
+                if size >= GROUP_BYTES and row["key"] != key:
+                    yield result(list(group.values()))
+                    group, size = {}, 0
+                key = row["key"]
+                first = group.setdefault(row["digest"], row)  # rows are in document order
+                if first is row:
+                    size += len(row["content"])
+                else:
+                    first["n"] += row["n"]
         if group:
-            yield result(group)
+            yield result(list(group.values()))
 
     def result(group: list[dict]) -> pa.RecordBatch:
         found = [[{"a": int(a), "b": int(b)} for a, b in x] for x in compare(group)]
@@ -228,8 +257,10 @@ def compare_spans(spans: DataFrame, compare: Callable[[list[dict]], Iterator[lis
             names=["key", "digest", "first_row", "first_pos", "ranges"])
 
     parts = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = different.select("key", "digest", "n", "windows", "content", "first.*").repartition(
-        parts, "key").sortWithinPartitions("key", "doc_id", "row", "pos").mapInArrow(
+    different = spans.select(
+        "key", "digest", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("doc_id"), "row", "pos", "windows",
+        "content").mapInArrow(_merge_equal, f"{_SPAN}, n bigint")
+    ranges = different.repartition(parts, "key").sortWithinPartitions("key", "doc_id", "row", "pos").mapInArrow(
         run, "key bigint, digest binary, first_row bigint, first_pos bigint, "
              "ranges array<struct<a: bigint, b: bigint>>")
     first = (F.col("row") == F.col("first_row")) & (F.col("pos") == F.col("first_pos"))

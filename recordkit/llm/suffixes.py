@@ -28,9 +28,7 @@ from recordkit.llm.repeats import (
 )
 
 LENGTH = 400
-# Bytes of the runs that bring strings together. Short ones are phrases, which repeat by
-# chance ever more often as a corpus grows.
-GRAM = 100
+GRAM = 32
 # Steps of eight bytes in which suffixes are compared as numbers.
 WORDS = 4
 
