@@ -33,15 +33,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 # Column that tells the rows of a table apart where ids may be missing or repeated.
 ROW = "__row"
+PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
 
 
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a number per row.
 
-    Numbers follow the position in the input files, so reading the same files
-    again gives the same numbers. A DataFrame that isn't a plain read should be
-    :func:`stored` first when its rows must be found again.
+    A number is made of the task and the row's place in it, so reading the same
+    files again gives the same numbers if they are split alike. Spark splits them
+    by the cores of the executors it has just then; the setting keeps that number
+    when executors are lost or join later. A DataFrame that isn't a plain read
+    should be :func:`stored` first when its rows must be found again.
     """
+    spark = df.sparkSession
+    if spark.conf.get(PARALLELISM, None) is None:
+        spark.conf.set(PARALLELISM, str(spark.sparkContext.defaultParallelism))
     return df.withColumn(ROW, F.monotonically_increasing_id())
 
 
