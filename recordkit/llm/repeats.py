@@ -86,30 +86,37 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys >> np.uint64(64 - BITS)
+    at = keys & np.uint64((1 << BITS) - 1)  # keys are smallest hashes: their leading bits are mostly 0
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
 def cut_spans(units: Units, length: int, gram: int, crowded: np.ndarray | None = None):
-    """``(start, windows, key, text, hash)`` of every span; ``text`` is the text's number."""
+    """``(start, windows, key, text, hash, whole)`` of every span.
+
+    ``text`` is the text's number; ``whole`` tells that the key covers all units of a window.
+    """
     none = np.zeros(0, np.int64)
+    nothing = none, none, none.astype(np.uint64), none, none.astype(np.uint64), none.astype(bool)
     if len(units.values) < length:
-        return none, none, none.astype(np.uint64), none, none.astype(np.uint64)
+        return nothing
     hashes = RunHashes(units.values)
     keys = _smallest(hashes.all(gram), length - gram + 1)
+    whole = np.zeros(len(keys), bool)
     if crowded is not None and crowded.any():
-        keys = np.where(_has(crowded, keys), hashes.all(length), keys)
+        whole = _has(crowded, keys)
+        keys = np.where(whole, hashes.all(length), keys)
     sizes = np.diff(units.bounds)
     text = np.repeat(np.arange(len(sizes)), sizes)[:len(keys)]
     at = np.flatnonzero(np.arange(len(keys)) + length <= units.bounds[text + 1])
     if not len(at):
-        return none, none, none.astype(np.uint64), none, none.astype(np.uint64)
+        return nothing
     new = np.ones(len(at), bool)
     new[1:] = (np.diff(at) != 1) | (keys[at[1:]] != keys[at[:-1]]) \
         | ((at[1:] - units.bounds[text[at[1:]]]) % LONGEST_SPAN == 0)
     first = np.flatnonzero(new)
     start, windows = at[first], np.diff(np.append(first, len(at)))
-    return start, windows, keys[start], text[start], hashes.between(start, start + windows + length - 1)
+    return (start, windows, keys[start], text[start],
+            hashes.between(start, start + windows + length - 1), whole[start])
 
 
 def within_itself(units: Units, length: int, gram: int, start: np.ndarray, windows: np.ndarray
@@ -130,11 +137,10 @@ def within_itself(units: Units, length: int, gram: int, start: np.ndarray, windo
 
 
 def _bit_map(keys: DataFrame) -> np.ndarray:
-    """The keys' leading bits as a map of fixed size."""
-    at = F.shiftrightunsigned("key", 64 - BITS)
+    """The keys' last bits as a map of fixed size."""
+    at = F.col("key").bitwiseAND(F.lit((1 << BITS) - 1))
     words = keys.groupBy(F.shiftright(at, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - BITS}) & 63 as int))"))
-        .alias("bits")).toArrow()
+        F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(1 << (BITS - 6), np.uint64)
     bits[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     return bits
@@ -150,7 +156,7 @@ def repeated_spans(docs: DataFrame, read: Callable[[pa.Array], Units], length: i
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in text_slices(b, SLICE_BYTES)):
             units = read(part.column("text"))
-            start, windows, key, _, hash_ = cut_spans(units, length, gram)
+            start, windows, key, _, hash_, _ = cut_spans(units, length, gram)
             times = np.ones(len(start), np.int64)
             if len(start):
                 times += within_itself(units, length, gram, start, windows)
@@ -170,10 +176,8 @@ def repeated_spans(docs: DataFrame, read: Callable[[pa.Array], Units], length: i
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in text_slices(b, SLICE_BYTES)):
             units = read(part.column("text"))
-            start, windows, key, text, _ = cut_spans(units, length, gram, crowded.value)
-            keep = _has(repeated.value, key)
-            if crowded.value.any():  # their keys are new ones
-                keep |= windows == 1
+            start, windows, key, text, _, whole = cut_spans(units, length, gram, crowded.value)
+            keep = _has(repeated.value, key) | whole
             start, windows, key, text = (x[keep] for x in (start, windows, key, text))
             content = [units.content(a, a + n + length - 1)
                        for a, n in zip(start.tolist(), windows.tolist())]
