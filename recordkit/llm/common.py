@@ -25,7 +25,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     It cuts the lineage, survives the loss of executors, and tells the planner
     the true size of the table, so small ones are broadcast by its own check.
-    Zstandard takes about two thirds of the disk that the default compression does.
+    Zstandard trades a little time for less disk than the default compression takes.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)

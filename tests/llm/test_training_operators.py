@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from recordkit.llm import (
-    chat, exact, language, mixing, packing, passages, quality, repeats, simhash, suffixes, token_files,
+    chat, common, exact, language, mixing, packing, passages, quality, repeats, simhash, suffixes, token_files,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, n long, ranges string"
@@ -203,3 +203,27 @@ def test_long_texts_score_alike_in_any_number_of_steps(monkeypatch):
     whole = model.scores(texts, model.lookup())
     monkeypatch.setattr(language, "BLOCKS_AT_ONCE", 2)
     assert np.allclose(model.scores(texts, model.lookup()), whole)
+
+
+def test_map_of_repeated_keys_tells_smallest_hashes_apart(spark):
+    rng = np.random.default_rng(5)
+    keys = np.unique(rng.integers(0, 1 << 50, 4000))  # smallest hashes have few leading bits
+    known = rng.random(len(keys)) < 0.5
+    bits = repeats._bit_map(spark.createDataFrame([(int(k),) for k in keys[known]], "key long"))
+    found = repeats._has(bits, keys.astype(np.uint64))
+    assert found[known].all() and found[~known].mean() < 0.01
+
+
+def test_long_runs_of_one_letter_with_a_crowded_key(spark, monkeypatch):
+    found = repeats.repeated_spans
+    monkeypatch.setattr(suffixes, "repeated_spans", lambda *a: found(*a, crowd=2))
+    texts = {0: b"a" * 900, 1: b"a" * 700, 2: b"b" + b"a" * 500, 3: b"a" * 450 + b"c", 4: b"d" * 400}
+    docs = spark.createDataFrame([(k, t.decode()) for k, t in texts.items()], "doc_id long, text string")
+    gone = covered(texts, suffixes.LENGTH, first_stays=False)
+    rows = suffixes.remove_repeated_strings(docs).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {k: int(g.sum()) for k, g in gone.items()}
+
+
+def test_row_numbers_keep_the_number_of_splits(spark):
+    common.numbered(spark.range(10)).count()
+    assert int(spark.conf.get(common.PARALLELISM)) >= 1
