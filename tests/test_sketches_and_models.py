@@ -91,6 +91,17 @@ def test_name_classifier_learns_a_real_signal(spark):
     assert accuracy >= 0.9
 
 
+def test_names_with_a_label_of_their_own_are_predicted(spark, workdir):
+    # Invented names; only one of them is labelled "unknown".
+    names = [f"{s}{e}" for s in ("ann", "bett", "carl", "dan", "ev", "fran") for e in ("a", "us")]
+    lines = [f"{n}\t{'female' if n.endswith('a') else 'male'}\t5" for n in names] + ["kim\tunknown\t7"]
+    landing(spark, {"/s/a.txt": lines}).write.parquet(f"{workdir}/search_lines.parquet")
+    landing(spark, {"/p/a.txt": []}).write.parquet(f"{workdir}/score_lines.parquet")
+    out = {r.name: r for r in learning.gender_from_name_classifier(spark, workdir).collect()}
+    assert out.keys() == {*names, "kim"}
+    assert out["kim"].predicted in ("female", "male") and not out["kim"].correct
+
+
 def test_forecast_learns_a_daily_cycle(spark):
     import random
     rnd = random.Random(5)
