@@ -7,8 +7,9 @@ regression, one language against the rest, weighs these comparisons. Whole texts
 are read in blocks of 4 KB, whose scores are averaged; the comparisons of
 many blocks are one matrix product.
 
-The classifier is fitted on a bounded sample: at most ``PER_LANGUAGE`` texts a
-language, none over ``TRAINING_CHARS`` characters. Every document is scored.
+The classifier is fitted on a sample of at most ``PER_LANGUAGE`` different texts
+of every language. Of a text over ``TRAINING_CHARS`` characters it learns
+``EXCERPTS`` parts, spread from start to end. Every document is scored whole.
 One fifth of the documents, by a checksum of their id, is never learned from.
 
 Defined cases: a text that is NULL or has no letter is ``und`` with score 0;
@@ -31,6 +32,7 @@ from recordkit.llm.tokens import text_slices
 
 PER_LANGUAGE = 250
 TRAINING_CHARS = 20_000
+EXCERPTS = 5
 LANDMARKS = 128
 RIDGE = 1e-2
 BLOCK = 4096
@@ -122,10 +124,11 @@ def fit(texts: list[bytes], labels: list[str], landmarks: int = LANDMARKS,
     rng = np.random.default_rng(0)
     chosen = np.concatenate([rng.permutation(np.flatnonzero(label == k))[:-(-landmarks // len(languages))]
                              for k in range(len(languages))])
-    ours = np.repeat(np.isin(np.arange(len(label)), chosen), np.diff(bounds)) & (data != 0)
     counts = np.zeros(1 << 24, np.int32)
-    for key in _grams(data):
-        counts += np.bincount(key[ours], minlength=1 << 24).astype(np.int32)
+    for start, end in zip(bounds[chosen], bounds[chosen + 1]):
+        real = np.flatnonzero(data[start:end])
+        for key in _grams(data[start:end + ORDERS[-1] - 1]):
+            np.add.at(counts, key[real], 1)
     grams = np.flatnonzero(counts > 1)[:65_000]
     model = KernelClassifier(languages, grams, np.zeros(0), np.zeros(0))
     table = model.lookup()
@@ -146,16 +149,34 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
-def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> KernelClassifier | None:
-    """Fit on the labelled texts with the smallest hashes of their ids in each language."""
+def excerpts(text: Column) -> Column:
+    """``text``, or equally long parts from its start to its end if it is long."""
+    width = TRAINING_CHARS // EXCERPTS
+    step = (F.length(text) - width) / (EXCERPTS - 1)
+    parts = [F.substr(text, F.floor(step * k).cast("int") + 1, F.lit(width)) for k in range(EXCERPTS)]
+    return F.when(F.length(text) <= TRAINING_CHARS, text).otherwise(F.concat_ws(" ", *parts))
+
+
+def training_texts(docs: DataFrame, per_language: int = PER_LANGUAGE) -> DataFrame:
+    """``lang, text``: per language the labelled texts with the smallest hashes of their ids.
+
+    Rows are told apart by id and text, so that neither copies nor different
+    texts under one id change how many texts a language has.
+    """
+    key = ["lang", "doc_id", "text_hash"]
     usable = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull()
-                        & (F.length("text") <= TRAINING_CHARS))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = usable.select("doc_id", "lang").withColumn("k", F.row_number().over(order)) \
-        .where(F.col("k") <= per_language).select("doc_id").distinct()
-    rows = usable.join(F.broadcast(ids), "doc_id", "left_semi").select(
-        "lang", F.lower("text").alias("text")).limit(100 * per_language).collect()
-    rows.sort()
+                        & F.col("text").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text_hash")
+    chosen = usable.select(*key).withColumn("k", F.dense_rank().over(order)) \
+        .where(F.col("k") <= per_language).select(*key).distinct()
+    return usable.join(F.broadcast(chosen), key, "left_semi") \
+        .select(*key, F.lower(excerpts(F.col("text"))).alias("text")) \
+        .groupBy(*key).agg(F.min("text").alias("text")).select("lang", "text")
+
+
+def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> KernelClassifier | None:
+    """Fit on the :func:`training_texts` of ``docs``."""
+    rows = sorted(training_texts(docs, per_language).collect())
     return fit([r.text.encode() for r in rows], [r.lang for r in rows])
 
 

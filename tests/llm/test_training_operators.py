@@ -174,6 +174,21 @@ def test_languages_are_told_apart(spark):
     assert out[900].lang_pred == out[901].lang_pred == "und"
 
 
+def test_every_language_is_learned_from_as_many_texts(spark):
+    # Made-up labels and texts; the last language has long texts only.
+    usable = [k for k in range(1100) if zlib.crc32(str(k).encode()) % 5]
+    rows = [(k, f"text {k}", f"l{n % 130}") for n, k in enumerate(usable[:520])]
+    rows += [(usable[0], f"again {k}", "l0") for k in range(5)] + [rows[1]] * 5
+    rows += [(k, f"START {k} " + "long " * 9000 + "END", "long") for k in usable[520:524]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
+    found = language.training_texts(docs, per_language=3).collect()
+    assert Counter(r.lang for r in found) == {x: 3 for x in {r[2] for r in rows}}
+    assert len(set(found)) == len(found)
+    long = [r.text for r in found if r.lang == "long"]
+    assert all(t.startswith("start") and t.endswith("end") and len(t) < 20_010 for t in long)
+    assert language.train(docs, per_language=3).languages == sorted({r[2] for r in rows})
+
+
 @pytest.mark.parametrize("segment", [10_000, 450])
 def test_chat_windows_hold_every_turn_once(spark, segment):
     # Made-up turns, some with the template's own marks and backslashes.
