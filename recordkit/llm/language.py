@@ -36,8 +36,9 @@ EXCERPTS = 5
 LANDMARKS = 128
 RIDGE = 1e-2
 BLOCK = 4096
-# Blocks compared at once; bounds the memory of very long texts.
+# Blocks compared at once, and known sequences times blocks; they bound the memory of very long texts.
 BLOCKS_AT_ONCE = 512
+CELLS_AT_ONCE = BLOCKS_AT_ONCE << 16
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
 _GAP = bytes(ORDERS[-1])
@@ -78,7 +79,7 @@ class KernelClassifier:
 
     def lookup(self) -> np.ndarray:
         """Column of every known byte sequence; one column past the end for all others."""
-        table = np.full(1 << 24, len(self.grams), np.uint16)
+        table = np.full(1 << 24, len(self.grams), np.min_scalar_type(len(self.grams)))
         table[self.grams] = np.arange(len(self.grams))
         return table
 
@@ -90,10 +91,10 @@ class KernelClassifier:
 
     def compared(self, data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np.ndarray:
         """The kernel of every block with every landmark."""
+        step = max(1, min(BLOCKS_AT_ONCE, CELLS_AT_ONCE // (len(self.grams) + 1)))
         return np.vstack([
-            _kernel(_presence(data, bounds[k:k + BLOCKS_AT_ONCE + 1], table, len(self.grams)),
-                    self.landmarks)
-            for k in range(0, len(bounds) - 1, BLOCKS_AT_ONCE)])
+            _kernel(_presence(data, bounds[k:k + step + 1], table, len(self.grams)), self.landmarks)
+            for k in range(0, len(bounds) - 1, step)])
 
 
 def _presence(data: np.ndarray, bounds: np.ndarray, table: np.ndarray, width: int) -> np.ndarray:
@@ -129,7 +130,7 @@ def fit(texts: list[bytes], labels: list[str], landmarks: int = LANDMARKS,
         real = np.flatnonzero(data[start:end])
         for key in _grams(data[start:end + ORDERS[-1] - 1]):
             np.add.at(counts, key[real], 1)
-    grams = np.flatnonzero(counts > 1)[:65_000]
+    grams = np.flatnonzero(counts > 1)
     model = KernelClassifier(languages, grams, np.zeros(0), np.zeros(0))
     table = model.lookup()
     model.landmarks = np.vstack([_presence(data, bounds[c:c + 2], table, len(grams)) for c in chosen])

@@ -220,6 +220,20 @@ def test_long_texts_score_alike_in_any_number_of_steps(monkeypatch):
     assert np.allclose(model.scores(texts, model.lookup()), whole)
 
 
+def test_all_byte_sequences_of_many_scripts_are_known():
+    # Made-up texts of random letters from scripts with many of them.
+    rng = random.Random(2)
+    scripts = {"han": (0x4E00, 0x9FFF), "hangul": (0xAC00, 0xD7A3), "greek to thaana": (0x370, 0x7B1)}
+    texts = {x: "".join(chr(rng.randint(*ends)) for _ in range(80_000)).encode() for x, ends in scripts.items()}
+    model = language.fit(list(texts.values()), list(texts))
+    table = model.lookup()
+    assert len(model.grams) > 1 << 16
+    assert (table[model.grams] == np.arange(len(model.grams))).all()
+    assert {int(k) >> 16 for k in model.grams} >= set(b"".join(texts.values()))
+    scores = model.scores([t[30_000:60_000] for t in texts.values()], table)
+    assert [model.languages[k] for k in scores.argmax(1)] == list(texts)
+
+
 def test_map_of_repeated_keys_tells_smallest_hashes_apart(spark):
     rng = np.random.default_rng(5)
     keys = np.unique(rng.integers(0, 1 << 50, 4000))  # smallest hashes have few leading bits
