@@ -32,6 +32,10 @@ from recordkit.llm.common import (
 )
 
 SYMBOLS = "#*$%&|<>"
+# Scripts that don't put blanks between words; all their characters take three bytes or more.
+UNSPACED = "".join(rf"\p{{Is{x}}}" for x in (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan", "Javanese",
+    "Balinese", "Tai_Le", "New_Tai_Lue", "Tai_Tham", "Tai_Viet"))
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -86,6 +90,16 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("bigint"))
 
 
+def mostly_unspaced(text: Column, word_chars: Column) -> Column:
+    """Whether over half of the ``word_chars`` characters are of scripts without blanks between words.
+
+    Only texts with enough bytes beyond one a character for that are searched.
+    """
+    rest = F.length(F.regexp_replace(text, f"[{UNSPACED}]+", ""))
+    return F.when(F.octet_length(text) - F.length(text) > word_chars,
+                  2 * (F.length(text) - rest) > word_chars).otherwise(False)
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, row number and the statistics that the rules read, per document."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -95,12 +109,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.size(w).cast("bigint").alias("n_words"),
         F.size(F.array_distinct(w)).cast("bigint").alias("n_distinct_words"),
         repeated_words(w).alias("n_repeat_words")))
+    word_chars = F.length(without(text, BLANKS)).cast("bigint")
     return numbered(docs).select(
-        "doc_id", ROW, stats.alias("s"), F.length(without(text, BLANKS)).cast("bigint").alias("word_chars"),
+        "doc_id", ROW, stats.alias("s"), word_chars.alias("word_chars"),
+        mostly_unspaced(text, word_chars).alias("unspaced"),
         count(SYMBOLS).alias("n_symbols"), count(upper).alias("n_upper"),
         count("!").alias("n_exclamations"), duplicate_lines(text).alias("n_dup_lines"),
         F.size(F.split(text, "\n")).cast("bigint").alias("n_lines"),
-    ).select("doc_id", ROW, "s.*", "word_chars", "n_symbols", "n_upper", "n_exclamations",
+    ).select("doc_id", ROW, "s.*", "word_chars", "unspaced", "n_symbols", "n_upper", "n_exclamations",
              "n_dup_lines", "n_lines")
 
 
@@ -121,7 +137,9 @@ def votes() -> dict[str, Column]:
         "exclamations": vote(share("n_exclamations", "n_words"), 0.4),
         "repeats": vote(share("n_repeat_words", "n_words"), 0.3),
         "duplicate_lines": vote(share("n_dup_lines", "n_lines"), 0.45),
-        "word_length": vote(F.abs(share("word_chars", "n_words") - 6.5), 8.0, 3.5),
+        # Between blanks there are whole phrases in some scripts, whose length says nothing.
+        "word_length": F.when(F.col("unspaced"), 0).otherwise(
+            vote(F.abs(share("word_chars", "n_words") - 6.5), 8.0, 3.5)),
         "variety": vote(1 - variety, 0.92),
     }
 

@@ -131,6 +131,22 @@ def test_quality_statistics_and_verdicts(docs, rows):
     assert quality.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_texts_without_blanks_between_words_are_kept(spark):
+    # Made-up texts: random runs of 15 to 30 letters in six scripts, and plain texts of short words.
+    rng = random.Random(4)
+    phrases = lambda letters, low, high, n: " ".join(
+        "".join(rng.choices(letters, k=rng.randint(low, high))) for _ in range(n))
+    letters = lambda first, last: [chr(k) for k in range(first, last + 1)]
+    clean = {"thai": letters(0xE01, 0xE2E), "chinese": letters(0x4E00, 0x5E00), "japanese": letters(0x3041, 0x3096)}
+    rows = [(x, phrases(own, 15, 30, 40)) for x, own in clean.items()]
+    rows += [(x, phrases(own, 15, 30, 40)) for x, own in (
+        ("latin", letters(97, 122)), ("cyrillic", letters(0x430, 0x44F)), ("hindi", letters(0x905, 0x939)))]
+    rows += [(f"plain {k}", phrases("abcdefghij", 2, 9, 60)) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    gone = {x for x, _ in rows} - {r.doc_id for r in quality.keep_good(docs).collect()}
+    assert gone == {"latin", "cyrillic", "hindi"}
+
+
 def test_mixing_reaches_the_targets(spark):
     rows = [(k, "w " * (k % 7 + 1), ["a", "b", "c", None][k % 4]) for k in range(8000)]
     out = mixing.mixing_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
