@@ -3,11 +3,12 @@
 The words of every source are added up, a target is set for each source, and
 each document is taken ``floor(rate)`` times plus one more time with a
 probability equal to the fraction, where ``rate = target / source size``. The
-draw is a hash of the document id, so reruns and recomputed tasks agree.
+draw is a hash of the document id, or of the text where there is no id, so reruns
+and recomputed tasks agree.
 
 Defined cases: a NULL text has no words; NULL is a source of its own, sorted
 last; a source without words has target 0 and its documents are not taken;
-repeated rows with one ``doc_id`` share one draw. Columns other than the three
+repeated rows with one ``doc_id`` share one draw, as do equal texts without one. Columns other than the three
 named ones are carried along by :func:`mix` and ignored by :func:`mixing_plan`.
 """
 
@@ -66,9 +67,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
                        .otherwise(F.least("cap", rest * F.col("w") / open_weight)).alias("target"))
 
 
-def copies(doc_id: Column, rate: Column, seed: int = SEED) -> Column:
-    """How often a document is taken at ``rate``: its floor plus a hash-seeded draw."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) / F.lit(float(2 ** 53))
+def text_key() -> Column:
+    """A hash of the text of documents without an id, NULL for the others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+
+
+def copies(doc_id: Column, key: Column, rate: Column, seed: int = SEED) -> Column:
+    """How often a document is taken at ``rate``: its floor plus a draw seeded by its id and ``key``.
+
+    A NULL leaves the hash as it is.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, key), 11) / F.lit(float(2 ** 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")).cast("bigint")
 
 
@@ -78,24 +87,28 @@ def _targets_of(docs: DataFrame, **options) -> DataFrame:
 
 
 def _joined(docs: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every document with ``__size`` (its source's words), ``__target`` and ``__copies``."""
+    """Every document with ``__size`` (its source's words), ``__target`` and ``__copies``.
+
+    ``docs`` has the :func:`text_key` as ``__key``.
+    """
     t = targets.select(F.col("source").alias("__source"), F.col("source_size").alias("__size"),
                        F.col("target").alias("__target"))
     rate = F.when(F.col("__size") > 0, F.col("__target") / F.col("__size")).otherwise(0.0)
     return (docs.join(t, F.col("source").eqNullSafe(F.col("__source")), "left")
-            .withColumn("__copies", copies(F.col("doc_id"), rate)))
+            .withColumn("__copies", copies(F.col("doc_id"), F.col("__key"), rate)))
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixture: the rows of ``docs``, each as often as it is taken, same columns."""
-    taken = _joined(docs, _targets_of(docs, **options)).where("__copies > 0")
+    taken = _joined(docs.withColumn("__key", text_key()), _targets_of(docs, **options)).where("__copies > 0")
     return (taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*docs.columns))
 
 
 def mixing_plan(docs: DataFrame, **options) -> DataFrame:
     """Per document: ``doc_id, size, source_size, target, taken`` (words taken in all)."""
-    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"))
+    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"),
+                        text_key().alias("__key"))
     return _joined(sized, _targets_of(docs, **options)).select(
         "doc_id", "size", F.col("__size").alias("source_size"), F.col("__target").alias("target"),
         (F.col("size") * F.col("__copies")).alias("taken"))

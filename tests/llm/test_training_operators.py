@@ -161,6 +161,15 @@ def test_mixing_reaches_the_targets(spark):
     assert all(abs(taken[s] - target[s]) < 0.05 * target[s] for s in target)
 
 
+def test_mixing_reaches_the_targets_without_ids(spark):
+    rows = [(None, f"w {k}", "ab"[k % 2]) for k in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.mixing_plan(docs).groupBy("target").agg({"taken": "sum"}).collect()
+    assert len(plan) == 2 and all(abs(taken - target) < 0.05 * target for target, taken in plan)
+    mixed = Counter(r.source for r in mixing.mix(docs).collect())
+    assert sorted(2 * n for n in mixed.values()) == sorted(taken for _, taken in plan)
+
+
 def test_token_files_and_packing_round_trip(spark, docs, rows, workdir):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
