@@ -28,6 +28,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,8 @@ SLICE_BYTES = 1 << 20
 CHUNK_BYTES = 8 << 20
 WHOLE_TEXT = 1 << 16
 SEPARATORS = ",|;"
+# Words whose ids a worker keeps.
+CACHED_WORDS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -75,6 +78,7 @@ class Aligner:
         self.first_bytes = pa.array([bytes(letters.get(c, 0x3F) for c in x) for x in entries], pa.large_binary())
         self.second_bytes = pa.array([self._piece(i) for i in range(self.second.vocab_size())], pa.large_binary())
         ids = range(max(size, self.second.vocab_size()))
+        self._forget()
         self.written = pa.array([f"{i}{mark}".encode() for i in ids for mark in SEPARATORS], pa.large_binary())
 
     def _piece(self, token: int) -> bytes:
@@ -82,22 +86,63 @@ class Aligner:
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(token) \
             else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
-        """Token ids of both tokenizers. Very long texts are cut where both begin a new word."""
-        parts = [cut_at_words(x) if len(x) > WHOLE_TEXT else [x] for x in texts]
-        flat = [p for own in parts for p in own]
-        first = [x.ids for x in self.first.encode_batch_fast([f" {p}" for p in flat], add_special_tokens=False)]
-        second = self.second.encode(flat, num_threads=1)
-        bounds = np.concatenate([[0], np.cumsum([len(own) for own in parts])])
-
-        def lists(ids: list[list[int]]) -> pa.Array:
-            found = pa.array(ids, pa.large_list(pa.int32()))
-            return pa.LargeListArray.from_arrays(
-                pa.array(found.offsets.to_numpy()[bounds]), found.values)
-
-        return lists(first), lists(second)
-
+    def _forget(self) -> None:
+        self.codes: dict[str, int] = {}
+        self.apart = np.zeros(0, bool)  # whether a word stands between single spaces
+        self.ids = [np.zeros(0, np.int32)] * 2
+        self.ends = [np.zeros(1, np.int64)] * 2
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Numbers for new words, whose ids are kept."""
+        start = len(self.apart)
+        found = ([x.ids for x in self.first.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)],
+                 self.second.encode(words, num_threads=1))
+        for k, ids in enumerate(found):
+            ends = self.ends[k][-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)
+            self.ids[k] = np.concatenate([self.ids[k], np.fromiter(chain.from_iterable(ids), np.int32)])
+            self.ends[k] = np.concatenate([self.ends[k], ends])
+        self.apart = np.concatenate([self.apart, [bool(_WORD.fullmatch(w)) for w in words]])
+        return np.arange(start, len(self.apart))
 
+    def encode(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
+        """Token ids of both tokenizers.
+
+        Both begin a new token at a single space, so a word between two of them
+        always has the same ids and is encoded once. Other texts are encoded whole.
+        """
+        if len(self.codes) > CACHED_WORDS or len(self.ids[0]) > 16 * CACHED_WORDS:
+            self._forget()
+        lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        codes = np.fromiter(map(self.codes.get, distinct, repeat(-1)), np.int64, len(distinct))
+        if len(new := np.flatnonzero(codes < 0)):
+            codes[new] = self._learn([distinct[k] for k in new])
+            self.codes.update((distinct[k], int(codes[k])) for k in new)
+        codes = codes[words.indices.to_numpy()]
+        known, bounds = len(self.apart), lists.offsets.to_numpy()
+        whole = np.unique(pc.list_parent_indices(lists).to_numpy()[~self.apart[codes]])
+        if len(whole):
+            parts = [cut_at_words(texts[k]) for k in whole]
+            own = np.split(self._learn([p for x in parts for p in x]), np.cumsum([len(x) for x in parts])[:-1])
+            each = np.split(codes, bounds[1:-1])
+            for k, x in zip(whole, own):
+                each[k] = x
+            codes, bounds = np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])])
+        found = []
+        for ids, ends in zip(self.ids, self.ends):
+            sizes = ends[codes + 1] - ends[codes]
+            upto = np.concatenate([[0], np.cumsum(sizes)])
+            at = np.arange(upto[-1]) + np.repeat(ends[codes] - upto[:-1], sizes)
+            found.append(pa.LargeListArray.from_arrays(pa.array(upto[bounds]), pa.array(ids[at])))
+        self.apart = self.apart[:known]
+        self.ends = [x[:known + 1] for x in self.ends]
+        self.ids = [x[:e[-1]] for x, e in zip(self.ids, self.ends)]
+        return tuple(found)
+
+
+# A word that white space doesn't touch; U+2581 is a space to the second tokenizer.
+_WORD = re.compile(r"[^\s▁](.*[^\s▁])?", re.DOTALL)
 _WORD_START = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 
 

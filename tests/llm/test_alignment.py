@@ -62,13 +62,15 @@ def test_alignment_equals_a_plain_loop(spark, monkeypatch, chunk):
     assert alignment.align_documents(docs.where("false")).count() == 0
 
 
-def test_long_texts_are_cut_where_tokens_end(monkeypatch):
+def test_words_and_parts_of_texts_have_the_ids_of_whole_texts(monkeypatch):
     folder = os.environ["TOKENIZER_DIR"]
     both = alignment.Aligner(os.path.join(folder, alignment.BYTE_VOCABULARY),
                              os.path.join(folder, alignment.PIECE_VOCABULARY))
-    text = " ".join(x for x in TEXTS if x) * 3
-    whole = both.encode([text, "x y"])
-    monkeypatch.setattr(alignment, "WHOLE_TEXT", 12)
     monkeypatch.setattr(alignment.cut_at_words, "__defaults__", (12,))
-    assert len(alignment.cut_at_words(text)) > 10
-    assert both.encode([text, "x y"]) == whole
+    odd = " ".join(x for x in TEXTS if x) * 3
+    assert len(alignment.cut_at_words(odd)) > 10
+    texts = [odd, *(x for x in TEXTS if x), "plain words only, twice: plain words"]
+    for _ in range(2):
+        first, second = (x.to_pylist() for x in both.encode(texts))
+        assert first == [x.ids for x in both.first.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
+        assert second == both.second.encode(texts)
