@@ -331,7 +331,10 @@ def align_documents(docs: DataFrame, byte_file: str | None = None, piece_file: s
     own = chunks.where("pairs is null").drop("pairs")
     pairs = chunks.where("pairs is not null").select(F.col("chunk").alias("of"), F.inline("pairs")).join(
         pair_counts(chunks), "pair").select("of", "code", "count", "best")
-    return own.groupBy("chunk").cogroup(pairs.groupBy("of")).applyInArrow(look_up, _ALIGNED)
+    # As many tasks as chunks, so that what a task reads doesn't grow with the corpus.
+    parts = max(1, chunks.where("pairs is not null").count())
+    return own.repartition(parts, "chunk").groupBy("chunk").cogroup(
+        pairs.repartition(parts, "of").groupBy("of")).applyInArrow(look_up, _ALIGNED)
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
