@@ -65,6 +65,8 @@ JOBS: dict[str, Job] = {
     "citation_inversion": Job(citations.run_citation_inversion, 1, "cited TAB citers"),
     "landing_duplicate_removal": Job(landing.run_landing_duplicate_removal, 1,
                                      "distinct landing rows with copies (Parquet)"),
+    "text_landing_table": Job(landing.run_text_landing_table, 1,
+                              "landing table of a folder of text files (Parquet)"),
     # Incremental jobs: the input is the folder where landing files arrive, the
     # output the job's state folder; each run processes what landed since the last.
     "stream_provider_counts": Job(stream.run_provider_counts, 1,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.sinks import check_output
-from recordkit.sources import read_landing, read_table
+from recordkit.sources import read_landing, read_line_files, read_table
 
 # The feeds that the landing report covers.
 FEEDS = ["corpus_lines", "weather_lines", "station_lines", "reading_lines", "citation_lines",
@@ -68,3 +68,11 @@ def landing_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 CORPUS_COPIES_SQL = """select path, "offset", any_value(line) as line, min(landed_at) as landed_at,
        count(*) as copies
 from corpus_lines group by path, "offset\""""
+
+
+def run_text_landing_table(spark: SparkSession, folder: str, output: str, relative: bool = False) -> DataFrame:
+    """Write the lines of a folder of text files as a landing table (Parquet); a rerun replaces it."""
+    folder = folder.removeprefix("text:")
+    check_output(output, [folder])
+    read_line_files(spark, folder, relative=relative).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)

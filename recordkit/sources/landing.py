@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordkit.sources.text import read_text_files
+from recordkit.sources.byte_lines import read_line_files
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -40,7 +40,7 @@ def read_landing(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     paths = [path] if isinstance(path, str) else list(path)
     if all(p.startswith(TEXT) for p in paths):
-        return read_text_files(spark, [p.removeprefix(TEXT) for p in paths]).withColumn(
+        return read_line_files(spark, [p.removeprefix(TEXT) for p in paths]).withColumn(
             "copies", F.lit(1).cast("bigint"))
     df = spark.read.parquet(*paths)
     extra = ["copies"] if "copies" in df.columns else []
