@@ -215,3 +215,31 @@ def hops_to_target(edges: DataFrame, src: str, dst: str, target: DataFrame,
         parts.append(frontier)
         if len(parts) > FRONTIERS:
             parts = [reduce(DataFrame.unionByName, parts).checkpoint(eager=True)]
+
+
+def triangles(edges: DataFrame, src: str, dst: str, node_col: str = "node") -> DataFrame:
+    """Per vertex with a link: ``links``, ``triangles`` and ``clustering``.
+
+    Directions and self-loops are ignored. ``clustering`` is the share of the pairs of
+    linked vertices that are linked to each other, NULL with only one link.
+
+    Every link points to the end with more links, so even a vertex that a large part of
+    the graph is linked to has few links of its own to pair up: no more than the square
+    root of twice the number of links.
+    """
+    shared_dir(edges.sparkSession)  # names the folder for checkpoints
+    both = _undirected(edges, src, dst).checkpoint()
+    links = both.groupBy("u").agg(F.count(F.lit(1)).alias("links"))
+    size = lambda end: links.select(F.col("u").alias(end), F.col("links").alias(f"{end}_links"))
+    rank = lambda end: F.struct(f"{end}_links", end)
+    upward = both.join(size("u"), "u").join(size("v"), "v").where(rank("u") < rank("v")).select(
+        "u", "v", "v_links").checkpoint()
+    second = upward.select("u", F.col("v").alias("w"), F.col("v_links").alias("w_links"))
+    pairs = upward.join(second, "u").where(rank("v") < rank("w")).select("u", "v", "w")
+    closing = upward.select(F.col("u").alias("v"), F.col("v").alias("w"))
+    found = pairs.join(closing, ["v", "w"]).select(F.explode(F.array("u", "v", "w")).alias("u")).groupBy("u").agg(
+        F.count(F.lit(1)).alias("triangles"))
+    possible = F.col("links") * (F.col("links") - 1) / 2
+    return links.join(found, "u", "left").na.fill({"triangles": 0}).select(
+        F.col("u").alias(node_col), "links", "triangles",
+        F.when(F.col("links") > 1, F.col("triangles") / possible).alias("clustering"))

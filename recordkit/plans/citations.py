@@ -59,6 +59,13 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_pairs(read_lines(spark, tables_dir, TABLE))
 
 
+def citation_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the patents around each patent are linked among themselves."""
+    # Copies of a line repeat a link, which counts once anyway.
+    pairs = valid_pairs(delivered_lines(spark, tables_dir, TABLE))
+    return graph.triangles(pairs, "citing", "cited", "patent")
+
+
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct valid pairs; copies of a line add nothing to a set of pairs,
     so the lines are read as delivered."""
@@ -121,9 +128,10 @@ def year_cohorts(pairs: DataFrame, grants: DataFrame) -> DataFrame:
         F.count("*").alias("n"))
     sizes = years.groupBy(F.col("year").alias("cohort")).agg(F.count("*").alias("cohort_patents"))
     return (counts.join(cited, "cited", "left")
-            .groupBy("cohort", (F.col("citing_year") - F.col("cohort")).alias("age"))
+            .groupBy("cohort", F.try_subtract("citing_year", "cohort").alias("age"))
             .agg(F.sum("n").alias("citations")).join(sizes, "cohort", "left")
-            .select(F.col("cohort").cast("int"), F.col("age").cast("int"), "citations",
+            .select(F.col("cohort").try_cast("int").alias("cohort"),
+                    F.col("age").try_cast("int").alias("age"), "citations",
                     "cohort_patents"))
 
 

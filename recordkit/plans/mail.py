@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from recordkit.functions import text as tx
 from recordkit.operators import text as tops
+from recordkit.operators import similar
 from recordkit.plans import sql_parts as sp
 from recordkit.sinks import write_routed
 from recordkit.sources import distinct_lines, read_landing, read_lines
@@ -104,6 +105,12 @@ def mail_count_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good.groupBy("provider", "address").agg(F.count(F.lit(1)).alias("count"))
 
 
+def misspelt_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses one typing slip away from a more frequent one, with that one as suggestion."""
+    counts = mail_count_by_domain(spark, tables_dir).select("address", F.col("count").alias("lines"))
+    return similar.more_frequent_neighbours(counts, "address", "lines")
+
+
 def run_mail_count_by_domain(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Write ``address TAB count`` per provider; malformed lines to a side output."""
     checked = domain_addresses(distinct_lines(read_landing(spark, input_path)))
