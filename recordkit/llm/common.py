@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +34,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df``, stored first unless it is read as it is from files or memory.
+
+    After a shuffle, Spark may deal the same rows out differently each time they are
+    computed. Operators that number the rows and look them up again need them to stay.
+    """
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        df.explain()
+    return stored(df, "settled-rows") if "Exchange" in plan.getvalue() else df
+
+
 # Column that tells the rows of a table apart where ids may be missing or repeated.
 ROW = "__row"
 PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
@@ -43,8 +57,8 @@ def numbered(df: DataFrame) -> DataFrame:
     A number is made of the task and the row's place in it, so reading the same
     files again gives the same numbers if they are split alike. Spark splits them
     by the cores of the executors it has just then; the setting keeps that number
-    when executors are lost or join later. A DataFrame that isn't a plain read
-    should be :func:`stored` first when its rows must be found again.
+    when executors are lost or join later. Rows that must be found again have to be
+    :func:`settled` first.
     """
     spark = df.sparkSession
     if spark.conf.get(PARALLELISM, None) is None:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordkit.llm.common import BLANKS, ROW, documents, numbered, stored, without_rows
+from recordkit.llm.common import BLANKS, ROW, documents, numbered, settled, stored, without_rows
 
 _BLANK_BYTES = BLANKS.encode()
 SLOTS = 4
@@ -198,6 +198,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every group of equal texts, same columns."""
+    docs = settled(docs)
     return without_rows(docs, _with_groups(docs).where("row <> keep_row").select("row"))
 
 

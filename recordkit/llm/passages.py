@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordkit.llm.common import BLANKS, documents
+from recordkit.llm.common import BLANKS, documents, settled
 from recordkit.llm.repeats import (
     RunHashes, Units, compare_spans, merged, ranges_where, repeated_spans, with_ranges,
 )
@@ -135,6 +135,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id, n_words, n_removed`` and ``kept``, the words that stay."""
+    docs = settled(docs)
     spans = repeated_spans(docs, word_units, WINDOW, GRAM)
     return with_ranges(docs, compare_spans(spans, earlier_windows)).mapInArrow(
         _kept, "doc_id bigint, n_words bigint, n_removed bigint, kept binary")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.llm.common import (
-    BLANKS, ROW, documents, let, numbered, split_words, stored, without, without_rows,
+    BLANKS, ROW, documents, let, numbered, settled, split_words, stored, without, without_rows,
 )
 
 SYMBOLS = "#*$%&|<>"
@@ -223,6 +223,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that the label model rejects, same columns."""
+    docs = settled(docs)
     statistics = stored(text_statistics(docs), "quality-statistics")
     rejected = judged(statistics, label_model(statistics)).where(~F.col("kept"))
     return without_rows(docs, rejected.select(ROW))

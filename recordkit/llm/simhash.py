@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordkit.llm.common import ROW, documents, numbered, stored, without_rows
+from recordkit.llm.common import ROW, documents, numbered, settled, stored, without_rows
 from recordkit.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -80,7 +80,9 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     only true pairs for odd ones, where a group's members are compared in pairs.
     """
     radius = (max_distance + 1) // 2
-    variants = prints.select("fingerprint").distinct().select(
+    # Every fingerprint becomes 65 rows or more, so few small partitions would make few large tasks.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = prints.select("fingerprint").distinct().repartition(parts, "fingerprint").select(
         "fingerprint", F.explode(F.array(*[F.lit(m) for m in ball(radius)])).alias("mask")
     ).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
     groups = variants.groupBy("variant").agg(F.collect_list("fingerprint").alias("near")) \
@@ -116,6 +118,7 @@ def near_duplicate_components(docs: DataFrame, words: int = SHINGLE_WORDS,
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one row of every component, the one with the smallest ``doc_id``."""
+    docs = settled(docs)
     rows = _components(docs, words, max_distance)
     order = F.struct(F.coalesce("doc_id", F.lit(2 ** 63 - 1)), F.col("row"))
     best = rows.groupBy("group").agg(F.min_by("row", order).alias("keep"), F.count("*").alias("n"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordkit.llm.common import documents
+from recordkit.llm.common import documents, settled
 from recordkit.llm.repeats import (
     RunHashes, Units, compare_spans, merged, ranges_where, repeated_spans, with_ranges,
 )
@@ -31,6 +31,8 @@ LENGTH = 400
 GRAM = 32
 # Steps of eight bytes in which suffixes are compared as numbers.
 WORDS = 4
+# Bytes of a group of spans up to which one suffix array compares them whole.
+LARGE = 1 << 20
 
 
 def sorted_suffixes(text: bytes, starts: np.ndarray, depth: int) -> np.ndarray:
@@ -131,18 +133,58 @@ def equal_neighbours(text: bytes, order: np.ndarray, length: int) -> np.ndarray:
 
 def repeated_windows(group: list[dict], length: int = LENGTH) -> Iterator[list[tuple[int, int]]]:
     """For each span of a group, the ranges of its strings that start elsewhere too."""
-    text = b"".join(x["content"] for x in group)
-    starts = np.concatenate([[0], np.cumsum([len(x["content"]) for x in group])])
+    if sum(len(x["content"]) for x in group) <= LARGE:
+        yield from _compared([(x["content"], x["windows"], x["n"]) for x in group], length)
+        return
+    # Around a very common string, spans differ in what surrounds it. Without that they are few.
+    cut = [[] for _ in group]
+    times: dict[bytes, int] = {}
+    for k, a, b in _candidates(group, length):
+        part = group[k]["content"][a:b + length - 1]
+        cut[k].append((a, part))
+        times[part] = times.get(part, 0) + group[k]["n"]
+    found = dict(zip(times, _compared([(p, len(p) - length + 1, n) for p, n in times.items()], length)))
+    for own in cut:
+        yield [(start + a, start + b) for start, part in own for a, b in found[part]]
+
+
+def _candidates(group: list[dict], length: int) -> Iterator[tuple[int, int, int]]:
+    """``(span, start, end)`` of the strings whose hash occurs twice or more in the group."""
+    def hashes() -> Iterator[tuple[int, np.ndarray]]:
+        for k, x in enumerate(group):
+            yield k, RunHashes(np.frombuffer(x["content"], np.uint8) + np.uint64(1)).all(length)
+
+    every = np.empty(sum(x["windows"] for x in group), np.uint64)
+    at = 0
+    for _, own in hashes():
+        every[at:at + len(own)] = own
+        at += len(own)
+    every.sort()
+    twice = np.unique(every[1:][every[1:] == every[:-1]])
+    del every
+    for k, own in hashes():
+        place = np.minimum(np.searchsorted(twice, own), max(len(twice) - 1, 0))
+        again = twice[place] == own if len(twice) else np.zeros(len(own), bool)
+        for a, b in ranges_where(again | (group[k]["n"] > 1)):
+            yield k, a, b
+
+
+def _compared(spans: list[tuple[bytes, int, int]], length: int) -> Iterator[list[tuple[int, int]]]:
+    """The ranges of repeated strings of each ``(content, windows, times)``, by one suffix array."""
+    text = b"".join(x[0] for x in spans)
+    if not text:
+        return
+    starts = np.concatenate([[0], np.cumsum([len(x[0]) for x in spans])])
     times = np.zeros(len(text), np.int64)  # how often the string at each place occurs as such
-    for at, x in zip(starts, group):
-        times[at:at + x["windows"]] = x["n"]
+    for at, (_, windows, n) in zip(starts, spans):
+        times[at:at + windows] = n
     order = suffix_array(text, length, times > 0)
     heads = np.flatnonzero(~equal_neighbours(text, order, length))
     total = np.add.reduceat(times[order], heads)
     repeated = np.zeros(len(text), bool)
     repeated[order] = np.repeat(total > 1, np.diff(np.append(heads, len(order))))
-    for at, x in zip(starts, group):
-        yield ranges_where(repeated[at:at + x["windows"]])
+    for at, (_, windows, _) in zip(starts, spans):
+        yield ranges_where(repeated[at:at + windows])
 
 
 def byte_units(texts: pa.Array) -> Units:
@@ -174,6 +216,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id, n_bytes, n_removed, n_spans`` and ``kept``, the bytes that stay."""
+    docs = settled(docs)
     spans = repeated_spans(docs, byte_units, LENGTH, GRAM)
     return with_ranges(docs, compare_spans(spans, repeated_windows)).mapInArrow(
         _kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
