@@ -25,6 +25,7 @@ from recordkit.plans import (
 )
 from recordkit.session import build_session, scratch_path
 from recordkit.streaming import jobs as stream
+from recordkit.streaming import silence
 from recordkit.sources import table_path
 
 
@@ -78,6 +79,8 @@ JOBS: dict[str, Job] = {
                                      "word counts per landing hour"),
     "stream_word_totals": Job(stream.run_word_totals, 1, "running word totals"),
     "stream_file_ingest": Job(stream.run_file_ingest, 1, "files table, new files only"),
+    "stream_silent_stations": Job(silence.run_silent_stations, 1,
+                                  "alerts for stations silent for a week"),
     "stream_directory_upsert": Job(stream.run_directory_upsert, 1,
                                    "current station directory"),
 }
