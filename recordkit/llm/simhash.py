@@ -82,7 +82,7 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     radius = (max_distance + 1) // 2
     # Every fingerprint becomes 65 rows or more, so few small partitions would make few large tasks.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = prints.select("fingerprint").distinct().repartition(parts, "fingerprint").select(
+    variants = prints.select("fingerprint").distinct().repartition(parts).select(
         "fingerprint", F.explode(F.array(*[F.lit(m) for m in ball(radius)])).alias("mask")
     ).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
     groups = variants.groupBy("variant").agg(F.collect_list("fingerprint").alias("near")) \
