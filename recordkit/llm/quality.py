@@ -1,20 +1,23 @@
 """Weakly supervised quality filter: rules vote, a label model weighs the votes.
 
 Every rule looks at one statistic of a text and votes good (1), bad (-1) or
-abstains (0). No rule decides alone. Expectation-maximisation estimates from
-the votes of all documents how often each rule votes each way on good and on
-bad texts, and a document is kept when the posterior probability that it is
-good is at least one half. Two base rules come first: texts with fewer than 20
-words, or with over 30 % of their words in repeated passages, are rejected.
+abstains (0). No rule decides alone. The label model knows good texts and several
+kinds of junk (:data:`KINDS`), each of which some of the rules look for.
+Expectation-maximisation estimates from the votes of all documents how often each
+rule votes each way on texts of each class, starting from the shares of bad votes.
+A document is kept when the posterior probability that it is good is at least one
+half: bad votes that other rules bear out weigh much, those of a rule that often
+stands alone weigh little, and good votes can outweigh them. Two base rules come
+first: texts with fewer than 20 words, or with over 30 % of their words in repeated
+passages, are rejected.
 
 Everything runs as built-in column expressions and aggregates. The label model
 is fitted on counts per vote pattern, of which there are at most three to the
 power of the number of rules, however many documents there are.
 
-Most rules look for one defect and abstain otherwise, so that a text with one
-kind of junk isn't outvoted by the rules for other kinds. A rule is believed to
-be right most of the time until the votes say otherwise: the estimate of its
-accuracy starts from as many imagined votes as it has cast (a Beta prior).
+A text with one kind of junk isn't outvoted by the rules for other kinds, as every
+kind is a class of its own. Few documents can't overturn what the rules are believed
+to do: each class starts with some imagined votes (a Dirichlet prior).
 
 Defined cases: NULL and blank texts have no words and fail the base rules;
 repeated rows are judged one by one; an empty table gives an empty result.
@@ -39,9 +42,19 @@ UNSPACED = "".join(rf"\p{{Is{x}}}" for x in (
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-ROUNDS = 25
-# How often a rule's vote is right, before any votes are counted.
+ROUNDS = 15
+# Kinds of junk, and the rules that look for each.
+KINDS = {
+    "symbols": ("symbols", "plain_words"),
+    "shouting": ("upper_case", "exclamations"),
+    "repetition": ("repeats", "duplicate_lines", "variety"),
+    "stammer": ("echoes",),
+    "word_length": ("word_length",),
+}
+# How often a rule votes bad on the junk that it looks for, before any votes are
+# counted, and how many imagined votes stand for that.
 BELIEF = 0.95
+IMAGINED = 2
 
 
 def repeated_words(words: Column, width: int = WINDOW) -> Column:
@@ -100,6 +113,11 @@ def mostly_unspaced(text: Column, word_chars: Column) -> Column:
                   2 * (F.length(text) - rest) > word_chars).otherwise(False)
 
 
+def plain_words(words: Column) -> Column:
+    """Words with a letter or digit and without symbols."""
+    return F.size(F.filter(words, lambda x: x.rlike(r"[\p{L}\p{N}]") & ~x.rlike(f"[{SYMBOLS}]"))).cast("bigint")
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, row number and the statistics that the rules read, per document."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -108,6 +126,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     stats = let(split_words(text), lambda w: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
         F.size(F.array_distinct(w)).cast("bigint").alias("n_distinct_words"),
+        plain_words(w).alias("n_plain_words"),
+        F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))).cast("bigint").alias("n_echoes"),
         repeated_words(w).alias("n_repeat_words")))
     word_chars = F.length(without(text, BLANKS)).cast("bigint")
     return numbered(docs).select(
@@ -140,68 +160,92 @@ def votes() -> dict[str, Column]:
         # Between blanks there are whole phrases in some scripts, whose length says nothing.
         "word_length": F.when(F.col("unspaced"), 0).otherwise(
             vote(F.abs(share("word_chars", "n_words") - 6.5), 8.0, 3.5)),
-        "variety": vote(1 - variety, 0.92),
+        "variety": vote(1 - variety, 0.92, 0.4),
+        "plain_words": vote(1 - share("n_plain_words", "n_words"), 0.35, 0.1),
+        "echoes": vote(share("n_echoes", "n_words"), 0.2),
     }
 
 
-def posterior(model: dict, columns: dict[str, Column]) -> Column:
-    """Probability that a document is good, given its votes; abstentions say nothing."""
-    evidence = F.lit(model["prior"])
-    for name, column in columns.items():
-        odds = model["votes"][name]
-        evidence = evidence + F.when(column == 1, odds[1]).when(column == -1, odds[-1]).otherwise(0.0)
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-evidence))
+def places(votes_cast: list[Column]) -> Column:
+    """Where the weights of a document's votes stand in the lists that :func:`fit_label_model` gives."""
+    return F.array(F.lit(0), *[v + (3 * k + 2) for k, v in enumerate(votes_cast)])
+
+
+def odds_of_junk(model: dict[str, list[float]], at: Column) -> dict[str, Column]:
+    """How much likelier each kind of junk is than a good text, given the :func:`places` of its votes."""
+    def odds(weights: list[float]) -> Column:
+        values = F.split(F.lit(" ".join(map(repr, weights))), " ").cast("array<double>")
+        evidence = F.aggregate(at, F.lit(0.0), lambda total, k: total + F.get(values, k))
+        return F.exp(F.least(evidence, F.lit(50.0)))
 
+    return {kind: odds(weights) for kind, weights in model.items()}
 
-def _logit(p: float) -> float:
-    p = min(max(p, 1e-6), 1 - 1e-6)
-    return math.log(p / (1 - p))
 
+def good_share(odds: list[Column]) -> Column:
+    """Probability that a document is good, given the odds of all kinds of junk."""
+    return F.lit(1.0) / sum(odds, F.lit(1.0))
 
-def fit_label_model(patterns: DataFrame, names: list[str], rounds: int = ROUNDS) -> dict:
-    """What each vote of each rule adds to the log-odds of good, by expectation-maximisation.
 
-    ``patterns`` has a column per rule and ``n``, the documents that voted so.
-    The first guess calls a pattern bad when any rule votes bad. Each round is
-    one aggregate over the patterns: it estimates how often a vote is right,
-    then weighs the votes by that.
+def first_shares(kinds: dict[str, tuple[str, ...]]) -> dict[str, Column]:
+    """The first guess: a document is of a kind by the share of bad votes among the rules for it."""
+    count = lambda rules, test: sum((test(F.col(x)).cast("int") for x in rules), F.lit(0))
+    bad = {k: (count(rules, lambda c: c == -1) + 0.05) / (count(rules, lambda c: c != 0) + 1)
+           for k, rules in kinds.items()}
+    whole = F.greatest(sum(bad.values(), F.lit(0.0)), F.lit(1.0))
+    bad = {k: share / whole for k, share in bad.items()}
+    return {"of_good": F.lit(1.0) - sum(bad.values(), F.lit(0.0))} | {f"of_{k}": c for k, c in bad.items()}
+
+
+def fit_label_model(patterns: DataFrame, kinds: dict[str, tuple[str, ...]], rounds: int = ROUNDS
+                    ) -> dict[str, list[float]]:
+    """Log-odds of each kind of junk against good: before any vote, then what every vote adds.
+
+    Each rule, in the order of ``kinds``, has three: for bad, abstaining and good.
+    ``patterns`` has a column per rule and ``n``, the documents that voted so. Each
+    round is one aggregate over the patterns: it counts the votes in every class, as
+    far as documents belong to it, and weighs the votes by that.
     """
-    guess = F.when(F.least(*[F.col(x) for x in names]) >= 0, BELIEF).otherwise(1 - BELIEF)
-    model: dict = {"prior": 0.0, "votes": {x: {-1: 0.0, 1: 0.0} for x in names}}
+    rules = [x for own in kinds.values() for x in own]
+    each = F.inline(F.array(*[F.struct(F.lit(x).alias("rule"), F.col(x).alias("vote")) for x in rules]))
+    model = {kind: [0.0] * (3 * len(rules) + 1) for kind in kinds}
+    patterns = patterns.withColumn("at", places([F.col(x) for x in rules]))
+    shared = patterns.withColumns(first_shares(kinds))
     for _ in range(rounds):
-        good = F.col("n") * guess
-        sums = [F.sum("n").alias("n"), F.sum(good).alias("good")]
-        for name in names:
-            for v in (-1, 1):
-                cast = F.col(name) == v
-                sums += [F.sum(F.when(cast, F.col("n")).otherwise(0)).alias(f"{name}{v}"),
-                         F.sum(F.when(cast, good).otherwise(0.0)).alias(f"{name}{v}good")]
-        row = patterns.agg(*sums).first()
-        if not row["n"]:
-            break
-        prior = _logit((row["good"] + 1) / (row["n"] + 2))
-        odds: dict = {}
-        for name in names:
-            odds[name] = {}
-            for v, belief in ((-1, 1 - BELIEF), (1, BELIEF)):
-                cast = row[f"{name}{v}"]
-                right = (row[f"{name}{v}good"] + belief * (cast + 1)) / (2 * cast + 1)
-                # A vote never counts against what it says.
-                odds[name][v] = v * max(v * (_logit(right) - prior), 0.0)
-        moved = abs(prior - model["prior"])
-        model = {"prior": prior, "votes": odds}
-        if moved < 1e-4:
+        rows = shared.select("n", *[(F.col("n") * F.col(f"of_{k}")).alias(f"of_{k}") for k in ("good", *kinds)],
+                             each).groupBy("rule", "vote").agg(
+            F.sum("n").alias("n"), *[F.sum(f"of_{k}").alias(f"of_{k}") for k in ("good", *kinds)]).collect()
+        if not rows:
             break
-        guess = posterior(model, {x: F.col(x) for x in names})
+        whole = lambda column: sum(r[column] for r in rows if r["rule"] == rules[0])
+        total, good = whole("n"), whole("of_good")
+        for kind, own in kinds.items():
+            size = whole(f"of_{kind}")
+            weights = [math.log((size + IMAGINED) / (good + IMAGINED))] + [0.0] * (3 * len(rules))
+            for r in rows:
+                # Rules are taken to vote as they do overall, save on the junk that they look for.
+                usual = r["n"] / total
+                sought = BELIEF if r["vote"] == -1 else (1 - BELIEF) / 2
+                in_good = (r["of_good"] + IMAGINED * usual) / (good + IMAGINED)
+                in_kind = (r[f"of_{kind}"] + IMAGINED * (sought if r["rule"] in own else usual)) / (size + IMAGINED)
+                # Only bad votes count against a text.
+                weight = math.log(in_kind / in_good)
+                weights[3 * rules.index(r["rule"]) + r["vote"] + 2] = (
+                    max(weight, 0.0) if r["vote"] == -1 else min(weight, 0.0))
+            model[kind] = weights
+        shared = patterns.withColumns({f"of_{k}": c for k, c in odds_of_junk(model, F.col("at")).items()})
+        shared = shared.withColumn("of_good", good_share([F.col(f"of_{k}") for k in kinds])).withColumns(
+            {f"of_{k}": F.col(f"of_{k}") * F.col("of_good") for k in kinds})
     return model
 
 
 def judged(statistics: DataFrame, model: dict) -> DataFrame:
     """``statistics`` with ``base_failed``, ``quality`` (the posterior) and ``kept``."""
+    cast = votes()
+    odds = odds_of_junk(model, places([cast[x] for own in KINDS.values() for x in own]))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (statistics.withColumn("base_failed", failed)
-            .withColumn("quality", posterior(model, votes()))
+            .withColumn("quality", good_share(list(odds.values())))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)))
 
 
@@ -210,7 +254,7 @@ def label_model(statistics: DataFrame) -> dict:
     rules = votes()
     patterns = statistics.select(*[c.alias(n) for n, c in rules.items()]).groupBy(*rules).agg(
         F.count(F.lit(1)).alias("n"))
-    return fit_label_model(stored(patterns.coalesce(1), "vote-patterns"), list(rules))
+    return fit_label_model(stored(patterns.coalesce(1), "vote-patterns"), KINDS)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

@@ -126,11 +126,40 @@ def test_quality_statistics_and_verdicts(docs, rows):
                 repeated |= set(range(k, k + 8))
         r = out[doc_id]
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        lines = [x for x in (text or "").split("\n") if x.split()]
+        assert (r.n_symbols, r.n_dup_lines) == (
+            sum(c in "#*$%&|<>" for w in words for c in w), len(lines) - len(set(lines)))
         assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
     assert quality.keep_good(docs).count() == sum(r.kept for r in out.values())
     assert quality.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_good_votes_outweigh_a_weak_bad_one(spark):
+    # Votes made up for the test: "noisy" votes bad on every fifth text, whatever the others say.
+    kinds = {"junk": ("a", "b", "c", "noisy"), "rare": ("d",)}
+    votes = [(1, 1, 1, 1, 0, 700), (-1, -1, -1, 1, 0, 100), (1, 1, 1, -1, 0, 180), (-1, -1, -1, -1, 0, 25),
+             (1, 1, 1, 1, -1, 3)]
+    patterns = spark.createDataFrame(votes, "a int, b int, c int, noisy int, d int, n long")
+    model = quality.fit_label_model(patterns, kinds)
+    at = quality.places([patterns[x] for x in ("a", "b", "c", "noisy", "d")])
+    good = quality.good_share(list(quality.odds_of_junk(model, at).values()))
+    assert [r.good > 0.5 for r in patterns.select(good.alias("good")).collect()] == [True, False, True, False, False]
+
+
+def test_each_kind_of_junk_goes_even_if_most_texts_are_junk(spark):
+    # Made-up texts: plain ones, and ones with symbols, shouting or stammering.
+    rng = random.Random(6)
+    letters = "abcdefghijklmnop"
+    prose = lambda: ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(60)]
+    spoilt = {"plain": lambda w: w, "symbols": lambda w: [x + "***" for x in w],
+              "shouting": lambda w: [x.upper() + "!" for x in w],
+              "stammer": lambda w: [x for x in w[:20] for _ in range(3)]}
+    rows = [(kind, " ".join(change(prose()))) for kind, change in spoilt.items() for _ in range(40)]
+    kept = quality.keep_good(spark.createDataFrame(rows, "kind string, text string").selectExpr(
+        "monotonically_increasing_id() as doc_id", "*")).groupBy("kind").count().collect()
+    assert {r.kind: r["count"] for r in kept} == {"plain": 40}
+
+
 def test_texts_without_blanks_between_words_are_kept(spark):
     # Made-up texts: random runs of 15 to 30 letters in six scripts, and plain texts of short words.
     rng = random.Random(4)
