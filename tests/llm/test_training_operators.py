@@ -217,6 +217,17 @@ def test_token_files_and_packing_round_trip(spark, docs, rows, workdir):
         assert [i for at in sorted(own) for i in own[at]] == ids[k] + [2]
 
 
+def test_packed_sequences_lie_in_a_folder_per_length(spark, docs, workdir):
+    packed = packing.pack(docs, longest=64)
+    packing.write_buckets(packed, f"{workdir}/buckets")
+    content = lambda rows: sorted((r.length, r.doc_id, r.start, bytes(r.tokens)) for r in rows)
+    rows = packed.collect()
+    assert content(spark.read.parquet(f"{workdir}/buckets").collect()) == content(rows)
+    assert {x for x in os.listdir(f"{workdir}/buckets") if x.startswith("length=")} == {
+        f"length={r.length}" for r in rows}
+    assert len({r.sequence_id for r in rows}) == len(rows) and {r.offset for r in rows} == {0}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     parts = {"xx": ["tha", "ing", "er"], "yy": ["éau", "que", "oi"], "zz": ["sch", "ung", "ü"]}
