@@ -318,6 +318,17 @@ def test_long_runs_of_one_letter_with_a_crowded_key(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in rows} == {k: int(g.sum()) for k, g in gone.items()}
 
 
+def test_a_common_phrase_moves_few_spans(spark):
+    rng = random.Random(9)
+    other = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    phrase = other(200)
+    texts = [other(500) + phrase + other(500) for _ in range(12)]
+    texts += [texts[0], texts[1][:900]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = repeats.repeated_spans(docs, suffixes.byte_units, suffixes.LENGTH, suffixes.GRAM, crowd=2).collect()
+    assert {0, 1, 12, 13} <= {r.doc_id for r in spans} and len(spans) < 100
+
+
 def test_row_numbers_keep_the_number_of_splits(spark):
     common.numbered(spark.range(10)).count()
     assert int(spark.conf.get(common.PARALLELISM)) >= 1
