@@ -5,6 +5,9 @@ are equal once the character at the same place is taken out. So every text is li
 under what is left when each of its characters is taken out, and meets its neighbours
 there. A place where very many texts meet passes on only its most frequent one: the
 rows are as many as the characters of the texts, however alike these are.
+
+These rows are many times as large as the table that the planner estimates them from, so
+both sides of every join are always shuffled and never sent whole to all executors.
 """
 
 from __future__ import annotations
@@ -29,9 +32,9 @@ def more_frequent_neighbours(counts: DataFrame, text: str, count: str) -> DataFr
     replaced = shorter.groupBy("place", "rest").agg(F.min(rank).alias("best"))
     longer = shorter.groupBy("rest").agg(F.min(rank).alias("best"))
     whole = texts.select(F.col("text").alias("rest"), rank.alias("best"))
-    found = shorter.join(replaced, ["place", "rest"]).select("text", "n", "best").unionAll(
-        texts.join(longer, texts["text"] == longer["rest"]).select("text", "n", "best")).unionAll(
-        shorter.join(whole, "rest").select("text", "n", "best"))
+    found = shorter.join(replaced.hint("merge"), ["place", "rest"]).select("text", "n", "best").unionAll(
+        texts.join(longer.hint("merge"), texts["text"] == longer["rest"]).select("text", "n", "best")).unionAll(
+        shorter.join(whole.hint("merge"), "rest").select("text", "n", "best"))
     return found.where(-F.col("best.n") > F.col("n")).groupBy("text", "n").agg(F.min("best").alias("best")).select(
         F.col("text").alias(text), F.col("n").alias(count), F.col("best.text").alias("suggestion"),
         (-F.col("best.n")).alias(f"suggestion_{count}"))

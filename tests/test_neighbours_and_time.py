@@ -71,6 +71,12 @@ def test_more_frequent_neighbours_equal_all_pairs(spark):
     assert {r.address: tuple(r[1:]) for r in rows} == want and len(rows) == len(want)
 
 
+def test_neighbours_are_never_sent_whole_to_all_tasks(spark, capsys):
+    table = spark.createDataFrame([("ab", 2), ("a", 1)], "address string, lines long")
+    similar.more_frequent_neighbours(table, "address", "lines").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_triangles_equal_all_triples(spark):
     rng = random.Random(7)
     edges = [(rng.randrange(25), rng.randrange(25)) for _ in range(90)] + [(0, k) for k in range(40)] + [(3, 3)]
