@@ -16,11 +16,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordkit.session import shared_dir
+from recordkit.session import shared_dir, stored
 
 
 # Tables of visited vertices that are read side by side before they become one.
 FRONTIERS = 10
+EDGES_PER_TASK = 500_000
 
 
 def _check_rounds(done: int, limit: int | None) -> None:
@@ -134,12 +135,14 @@ def pagerank(edges: DataFrame, src: str, dst: str, node_col: str = "node",
     """PageRank with uniform teleport and dangling mass spread evenly.
 
     Solves ``r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) + D/N)`` where
-    ``D`` is the total score of vertices without out-edges, iterating until
-    the L1 change falls below ``tol``. Self-loops are dropped; their vertices
-    stay. Each iteration reads the rank table once (joined to the out-edges),
-    aggregates on the receiving node and checkpoints the result, so the plan
-    never grows; one small aggregate then yields both the change and the next
-    dangling mass.
+    ``D`` is the total score of vertices without out-edges. What these vertices spread
+    evenly only scales all scores alike, so it is left out until the end: every vertex
+    starts with one unit and passes on ``d`` times what it has just received, until
+    less than ``tol`` of all that was received is still on its way. Self-loops are
+    dropped; their vertices stay.
+
+    The edges are dealt out once, by their source, and stay in place; a round shuffles
+    only what is passed on and one row per vertex.
     """
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u != v").distinct()
@@ -147,45 +150,27 @@ def pagerank(edges: DataFrame, src: str, dst: str, node_col: str = "node",
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("u").alias(node_col), F.lit(0.0).alias(score_col))
-    out_deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("out"))
-    ranks = (nodes.join(out_deg, "u", "left")
-             .select("u", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("r"))
-             .checkpoint(eager=True))
-    e = e.checkpoint(eager=True)
-    dangling = ranks.agg(F.sum(F.when(F.col("out") == 0, F.col("r")))).first()[0] or 0.0
+    out_deg = e.groupBy("u").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, e.count() // EDGES_PER_TASK)
+    e = e.join(out_deg, "u").repartition(tasks, "u").checkpoint()
+    state = nodes.select("u", F.lit(1.0).alias("total"), F.lit(1.0).alias("new"))
+    state = stored(state, "scores")
     for done in count():
         _check_rounds(done, max_iter)
-        teleport = (1 - damping) / n + damping * dangling / n
-        new = _pagerank_step(ranks, e, teleport, damping).checkpoint(eager=True)
-        delta, dangling = new.agg(
-            F.sum(F.abs(F.col("r") - F.col("r_old"))),
-            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("r"))), F.lit(0.0))).first()
-        ranks = new.drop("r_old")
-        if delta < tol:
+        state = stored(_pagerank_step(state, e), "scores")
+        total, new = state.agg(F.sum("total"), F.sum("new")).first()
+        if new < tol * total:
             break
-    return ranks.select(F.col("u").alias(node_col), F.col("r").alias(score_col))
+    return state.select(F.col("u").alias(node_col), (F.col("total") / total).alias(score_col))
 
 
-def _pagerank_step(ranks: DataFrame, e: DataFrame, teleport: float, damping: float
-                   ) -> DataFrame:
-    """One PageRank update from a single read of the rank table.
-
-    Each node's row, joined to its out-edges, yields the node itself (degree
-    and old score) and one contribution per out-edge; a group-by on the
-    receiving node then sums the contributions.
-    """
-    joined = ranks.join(e, "u", "left")
-    share = F.when(F.col("out") > 0, F.col("r") / F.col("out"))
-    parts = F.array(
-        F.struct(F.col("u").alias("k"), F.col("out").alias("o"), F.col("r").alias("p"),
-                 F.lit(0.0).alias("c")),
-        F.struct(F.col("v").alias("k"), F.lit(None).cast("bigint").alias("o"),
-                 F.lit(None).cast("double").alias("p"), share.alias("c")))
-    rows = joined.select(F.explode(parts).alias("x")).select("x.*").where(F.col("k").isNotNull())
-    per_node = rows.groupBy(F.col("k").alias("u")).agg(
-        F.max("o").alias("out"), F.max("p").alias("r_old"), F.sum("c").alias("c"))
-    return per_node.select("u", "out", "r_old",
-                           (F.lit(teleport) + F.lit(damping) * F.col("c")).alias("r"))
+def _pagerank_step(state: DataFrame, e: DataFrame) -> DataFrame:
+    """What every vertex has received in all and in this round."""
+    passed = state.where("new > 0").select("u", "new").join(e, "u").select(
+        F.col("v").alias("u"), (F.col("new") * F.col("share")).alias("new"))
+    own = state.select("u", "total", F.lit(0.0).alias("new"))
+    return own.unionByName(passed.withColumn("total", F.lit(0.0))).groupBy("u").agg(
+        (F.sum("total") + F.sum("new")).alias("total"), F.sum("new").alias("new"))
 
 
 def hops_to_target(edges: DataFrame, src: str, dst: str, target: DataFrame,

@@ -78,6 +78,13 @@ def test_pagerank_matches_power_iteration(spark, edges):
     assert all(abs(out[v] - want[v]) < 1e-9 for v in want)
 
 
+def test_pagerank_of_a_chain_takes_a_round_per_vertex(spark):
+    chain = [(k, k + 1) for k in range(12)]
+    out = {r.v: r.s for r in graph.pagerank(edge_df(spark, chain), "src", "dst", "v", "s", max_iter=14).collect()}
+    want = brute_pagerank(chain)
+    assert out.keys() == want.keys() and all(abs(out[v] - want[v]) < 1e-9 for v in want)
+
+
 def brute_hops(edges, target):
     back = defaultdict(set)
     for a, b in set(edges):
