@@ -28,6 +28,9 @@ RATE = 0.02
 ANY = 0.001
 # Blocks scored at once, so that they fit the processor's cache.
 BATCH = 256
+# Steps in a round of training, unless one would take more than the most blocks, and the least for a step.
+STEPS = 150
+LEAST, MOST = 128, 4096
 
 
 class Vocabulary:
@@ -174,7 +177,6 @@ def gradient(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream, at: np.
     hidden = np.tanh(w["last"][last] + w["before"][before] + mean @ w["mix"]).reshape(-1, HIDDEN)
     real = (here < stream.size).ravel()
     group, member = np.divmod(stream.target[here].ravel(), vocabulary.members)
-    rows = np.arange(len(group))
 
     def wrong(odds: np.ndarray, right: np.ndarray, counted: np.ndarray) -> float:
         """Turns odds into probabilities less the right answer, in place."""
@@ -186,12 +188,18 @@ def gradient(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream, at: np.
         odds[~counted] = 0
         return float(loss)
 
-    odds = hidden @ w["class"] + w["class_bias"]
-    loss = wrong(odds, group, real)
-    g["class"][:], g["class_bias"][:] = hidden.T @ odds, odds.sum(0)
-    back = odds @ w["class"].T
-    for c in np.unique(group):
-        own = rows[group == c]
+    loss, back = 0.0, np.empty_like(hidden)
+    for a in range(0, len(hidden), BATCH * BLOCK):
+        own = slice(a, a + BATCH * BLOCK)
+        odds = hidden[own] @ w["class"]
+        odds += w["class_bias"]
+        loss += wrong(odds, group[own], real[own])
+        g["class"] += hidden[own].T @ odds
+        g["class_bias"] += odds.sum(0)
+        back[own] = odds @ w["class"].T
+    by_group = np.argsort(group, kind="stable")
+    for own in np.split(by_group, np.flatnonzero(np.diff(group[by_group])) + 1):
+        c = group[own[0]]
         odds = hidden[own] @ w["member"][c] + w["member_bias"][c]
         loss += wrong(odds, member[own], real[own])
         g["member"][c], g["member_bias"][c] = hidden[own].T @ odds, odds.sum(0)
@@ -199,7 +207,10 @@ def gradient(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream, at: np.
     back *= 1 - hidden * hidden
 
     def add(name: str, tokens: np.ndarray, values: np.ndarray) -> None:
-        np.add.at(g[name], tokens.ravel(), values.reshape(-1, values.shape[-1]))
+        order = np.argsort(tokens.ravel(), kind="stable")
+        own = tokens.ravel()[order]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        g[name][own[first]] += np.add.reduceat(values.reshape(-1, values.shape[-1])[order], first)
 
     add("last", last, back)
     add("before", before, back)
@@ -216,16 +227,31 @@ def gradient(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream, at: np.
     return loss / n, slope
 
 
-def trained(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream, steps: range, total: int,
-            seed: int, blocks: int = 128) -> np.ndarray:
-    """The model after ``steps`` of ``total`` steps of gradient descent on random blocks (Adam)."""
+def trained(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream, done: int, rounds: int, seed: int
+            ) -> np.ndarray:
+    """The model after one of ``rounds`` rounds of gradient descent (Adam), ``done`` of them before.
+
+    A round takes every block of the stream, in random order; a short stream is taken several times.
+    """
     vector = vector.copy()
-    draw = np.random.default_rng(seed)
-    mean, square = np.zeros_like(vector), np.zeros_like(vector)
-    for k, step in enumerate(steps, 1):
-        _, slope = gradient(vocabulary, vector, stream, draw.integers(0, stream.blocks, blocks))
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope * slope - square)
-        rate = RATE * min(1, (step + 1) / 30, k / 10) * (1 - step / total)
-        vector -= np.float32(rate / (1 - 0.9 ** k)) * mean / (np.sqrt(square / (1 - 0.99 ** k)) + 1e-7)
+    draw = np.random.default_rng([seed, done])
+    steps = max(STEPS, -(-stream.blocks // MOST))
+    size = max(LEAST, -(-stream.blocks // steps))
+    order = np.concatenate([draw.permutation(stream.blocks) for _ in range(-(-steps * size // stream.blocks))])
+    mean, square, change = np.zeros_like(vector), np.zeros_like(vector), np.empty_like(vector)
+    for k in range(steps):
+        _, slope = gradient(vocabulary, vector, stream, order[k * size:(k + 1) * size])
+        # In place, as these are as large as the model.
+        mean *= np.float32(0.9)
+        mean += np.multiply(slope, np.float32(0.1), out=change)
+        square *= np.float32(0.99)
+        slope *= np.multiply(slope, np.float32(0.01), out=change)
+        square += slope
+        rate = RATE * min(1, (done * steps + k + 1) / 30, (k + 1) / 10) * (1 - (done + k / steps) / rounds)
+        unbiased = np.sqrt(1 - 0.99 ** (k + 1))
+        np.sqrt(square, out=change)
+        change += np.float32(1e-7 * unbiased)
+        np.divide(mean, change, out=change)
+        change *= np.float32(rate * unbiased / (1 - 0.9 ** (k + 1)))
+        vector -= change
     return vector

@@ -8,10 +8,10 @@ word frequencies, with one added to every count.
 Each task reads its texts in *chunks* of bounded size. A chunk has its different
 words, each with its number in the chunk, its subwords and how often the training
 texts have it; the texts become lists of these numbers. Word counts are added up by
-Spark, and every chunk gets back those of its own words. A share of each chunk's
-training texts, in pieces, goes to the training of the attention model: groups of
-chunks improve the model at the same time, and their results are averaged several
-times over. Both grow with the corpus, and no task needs all of either.
+Spark, and every chunk gets back those of its own words. All training texts, in pieces,
+go to the training of the attention model: tasks improve the model at the same time,
+with another part of their chunks' pieces in every round, and their results are
+averaged after it. Both grow with the corpus, and no task needs all of either.
 
 Defined cases: NULL and blank texts have only their end; NULL ids belong to the
 training texts; repeated rows are texts of their own. Without training texts all
@@ -23,7 +23,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +38,12 @@ from recordkit.llm.tokens import text_slices
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 SLICE_BYTES = 1 << 20
-# Text per chunk, and tokens of its training texts that the attention model learns from.
+# Text per chunk, and words in a piece of a training text.
 CHUNK_BYTES = 16 << 20
-SAMPLE = 1 << 18
 PIECE = 512
-# Chunks that train one copy of the model, rounds after which copies are averaged, and steps in each.
-CHUNKS_PER_COPY = 16
+# Chunks whose pieces a task trains with at once, and rounds after which copies are averaged.
+CHUNKS_PER_COPY = 8
 ROUNDS = 4
-STEPS = 150
 # Words whose subwords a worker keeps, and words encoded as one text.
 CACHED_WORDS = 1_500_000
 TOGETHER = 20_000
@@ -129,7 +127,7 @@ class Chunk:
         self.rows.append(batch.select(["doc_id", "held_out"]))
         self.size += batch.column("text").nbytes
 
-    def finished(self, number: int, path: str, size: int) -> Iterator[pa.RecordBatch]:
+    def finished(self, number: int, path: str) -> Iterator[pa.RecordBatch]:
         """The chunk's texts, and a row with its words, their subwords and training pieces."""
         written = pa.chunked_array(self.words).combine_chunks().dictionary_encode()
         words = pc.ascii_lower(written.dictionary).dictionary_encode()
@@ -152,7 +150,7 @@ class Chunk:
             [words.dictionary.cast(pa.string()), pa.array(np.arange(len(times)), pa.int32()), pa.array(times)],
             ["word", "code", "n"])
         tokens = pa.StructArray.from_arrays([pa.array(used), pa.array(counts[used])], ["token", "n"])
-        pieces = _pieces(parts, codes, bounds, np.flatnonzero(learned), number, size)
+        pieces = _pieces(parts, codes, bounds, np.flatnonzero(learned), number)
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         yield pa.RecordBatch.from_arrays(
             [pa.array([number]), *(pa.nulls(1, t) for t in _CHUNK.types[1:4]), pa.array([parts.packed()]),
@@ -194,25 +192,18 @@ class Subwords:
         return tokens, lengths + 1
 
 
-def _pieces(parts: Subwords, codes: np.ndarray, bounds: np.ndarray, learned: np.ndarray, seed: int, size: int
-            ) -> list[bytes]:
-    """Pieces of training texts drawn at random, up to ``size`` tokens together."""
-    if not len(learned):
-        return []
-    # A piece is drawn by its place among all of the texts' pieces, so long texts give more.
+def _pieces(parts: Subwords, codes: np.ndarray, bounds: np.ndarray, learned: np.ndarray, seed: int) -> list[bytes]:
+    """The tokens of all training texts, in pieces and in random order."""
     n = -(-np.maximum(np.diff(bounds)[learned], 1) // PIECE)
     text = np.repeat(learned, n)
     part = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
-    pieces, left = [], size
+    pieces = []
     for k in np.random.default_rng(seed).permutation(len(text)).tolist():
-        if left <= 0:
-            break
         first = bounds[text[k]] + part[k] * PIECE
         last = min(first + PIECE, bounds[text[k] + 1])
         tokens, _ = parts.texts(codes[first:last], np.array([0, last - first]))
         tokens = tokens if last == bounds[text[k] + 1] else tokens[:-1]  # only the last piece has the end
         pieces.append(tokens.tobytes())
-        left -= len(tokens)
     return pieces
 
 
@@ -229,17 +220,17 @@ _CHUNK_SQL = ("chunk bigint, doc_id bigint, held_out boolean, codes binary, subw
 
 def text_chunks(docs: DataFrame, path: str) -> DataFrame:
     """A stored table of texts as numbers of words and, in rows of their own, of each chunk's words."""
-    size, sample = CHUNK_BYTES, SAMPLE
+    size = CHUNK_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, chunk = TaskContext.get().partitionId() << 32, Chunk()
         for part in (p for b in batches for p in text_slices(b, SLICE_BYTES)):
             chunk.add(part)
             if chunk.size >= size:
-                yield from chunk.finished(number, path, sample)
+                yield from chunk.finished(number, path)
                 number, chunk = number + 1, Chunk()
         if chunk.rows:
-            yield from chunk.finished(number, path, sample)
+            yield from chunk.finished(number, path)
 
     return stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "held_out").mapInArrow(
         run, _CHUNK_SQL), "text-chunks")
@@ -249,26 +240,28 @@ def _stream(vocabulary: Vocabulary, tokens: np.ndarray, lengths: np.ndarray, end
     return Stream(vocabulary.rank[tokens], lengths, int(vocabulary.rank[end]), vocabulary.known)
 
 
-def fit(heads: DataFrame, vocabulary: Vocabulary, end: int, chunks: int) -> np.ndarray:
-    """The attention model, trained on the pieces of all chunks.
+def fit(heads: DataFrame, vocabulary: Vocabulary, end: int) -> np.ndarray:
+    """The attention model, trained on all pieces of all chunks.
 
-    The copies' results are averaged in groups of 16, and these again, so no task
-    holds more models than that however many chunks there are.
+    Every task that reads them trains a copy. The copies are averaged in groups of 16,
+    and these again, so no task holds more models than that however many chunks there are.
     """
-    copies = -(-chunks // CHUNKS_PER_COPY)
     context = heads.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
-    pieces = heads.select("chunk", F.pmod(F.xxhash64("chunk"), F.lit(copies)).alias("copy"), "pieces")
-    rounds, steps = ROUNDS, STEPS
+    rounds, together = ROUNDS, CHUNKS_PER_COPY
 
     def improve(start, done: int):
-        def run(own: pa.Table) -> pa.Table:
-            texts = [np.frombuffer(x, np.int32) for row in own.sort_by("chunk")["pieces"].to_pylist() for x in row]
-            model, copy = start.value, own["copy"][0].as_py()
-            if texts:
-                stream = _stream(shared.value, np.concatenate(texts), np.array([len(x) for x in texts]), end)
-                model = trained(shared.value, model, stream, range(done, done + steps), rounds * steps, copy + done)
-            return pa.table({"copy": [copy // 16], "model": pa.array([model.tobytes()], pa.binary()), "n": [1]})
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, model, n = TaskContext.get().partitionId(), start.value, 0
+            chunks = (row for batch in batches for row in batch.column("pieces"))
+            while part := list(islice(chunks, together)):
+                texts = [np.frombuffer(x.as_buffer(), np.int32) for row in part for x in row.values]
+                if texts:
+                    stream = _stream(shared.value, np.concatenate(texts), np.array([len(x) for x in texts]), end)
+                    model = trained(shared.value, model, stream, done, rounds, own + n)
+                    n += len(part)
+            if n:
+                yield pa.RecordBatch.from_pydict({"copy": [own // 16], "model": [model.tobytes()], "n": [n]})
         return run
 
     def average(own: pa.Table) -> pa.Table:
@@ -282,12 +275,14 @@ def fit(heads: DataFrame, vocabulary: Vocabulary, end: int, chunks: int) -> np.n
 
     model = vocabulary.initial()
     for k in range(rounds):
-        start, groups = context.broadcast(model), copies
-        found = pieces.groupBy("copy").applyInArrow(improve(start, k * steps), "copy bigint, model binary, n bigint")
-        while groups > 1:
-            groups = -(-groups // 16)
+        pieces = heads.select(F.filter("pieces", lambda _, i: i % rounds == k).alias("pieces"))
+        copies = pieces.rdd.getNumPartitions()
+        found = pieces.mapInArrow(improve(context.broadcast(model), k), "copy bigint, model binary, n bigint")
+        while copies > 1:
+            copies = -(-copies // 16)
             found = found.groupBy("copy").applyInArrow(average, "copy bigint, model binary, n bigint")
-        model = np.frombuffer(found.first()["model"], np.float32)
+        trained_model = found.first()  # none if the pieces were too few for this round
+        model = np.frombuffer(trained_model["model"], np.float32) if trained_model else model
     return model
 
 
@@ -315,7 +310,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame
     whole = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, different = whole[0] + ends, whole[1] + (ends > 0)
     context = docs.sparkSession.sparkContext
-    model = context.broadcast((vocabulary, fit(heads, vocabulary, end, parts) if ends else vocabulary.initial()))
+    model = context.broadcast((vocabulary, fit(heads, vocabulary, end) if ends else vocabulary.initial()))
 
     def score(own: pa.Table, counted: pa.Table) -> pa.Table:
         vocabulary, vector = model.value

@@ -53,6 +53,27 @@ def test_scores_without_rows_or_training_texts(spark):
     assert scoring.score_texts(docs.where("false")).count() == 0
 
 
+def test_every_training_text_is_learned_from():
+    parts = scoring.Subwords(np.arange(3000, dtype=np.int32), np.ones(3000, np.int64), 3000)
+    bounds = np.array([0, 1, 1, 600_000, 601_000])
+    codes = np.arange(bounds[-1]) % 3000
+    pieces = scoring._pieces(parts, codes, bounds, np.array([0, 1, 2]), 1)
+    tokens = np.concatenate([np.frombuffer(x, np.int32) for x in pieces])
+    assert len(tokens) == 600_000 + 3 and (tokens == 3000).sum() == 3
+
+
+def test_a_round_of_training_takes_every_block(monkeypatch):
+    vocabulary = attention.Vocabulary(np.array([5, 3, 2]))
+    stream = attention.Stream(np.zeros(5000, np.int32), np.array([5000]), 2, vocabulary.known)
+    seen = []
+    monkeypatch.setattr(attention, "STEPS", 3)
+    monkeypatch.setattr(attention, "LEAST", 2)
+    monkeypatch.setattr(attention, "MOST", 50)
+    monkeypatch.setattr(attention, "gradient", lambda v, w, s, at: (seen.extend(at), np.zeros_like(w)))
+    attention.trained(vocabulary, vocabulary.initial(), stream, 0, 4, 1)
+    assert set(seen) == set(range(stream.blocks))
+
+
 def test_attention_gradient_and_separate_texts():
     rng = np.random.default_rng(0)
     vocabulary = attention.Vocabulary(np.array([5, 0, 9, 3, 0, 1, 7, 2]))
