@@ -318,6 +318,29 @@ def test_long_runs_of_one_letter_with_a_crowded_key(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in rows} == {k: int(g.sum()) for k, g in gone.items()}
 
 
+def test_near_copies_of_a_text_are_compared_in_turn(monkeypatch):
+    rng = np.random.default_rng(4)
+    base = rng.integers(97, 123, 3000).astype(np.uint8)
+    texts = []
+    for k in range(60):  # made-up copies of one text, each with a letter of its own changed
+        own = base.copy()
+        own[k * 50] = 65 + k % 26
+        texts.append(own.tobytes())
+    texts += [rng.integers(97, 123, 700).astype(np.uint8).tobytes(), b"z" * 900]
+    group = [{"content": t, "windows": len(t) - 399, "n": 1} for t in texts]
+    places = Counter(t[a:a + 400] for t in texts for a in range(len(t) - 399))
+    want = [[places[t[a:a + 400]] > 1 for a in range(len(t) - 399)] for t in texts]
+    sizes, found = [], suffixes.suffix_array
+    monkeypatch.setattr(suffixes, "LARGE", 20_000)
+    monkeypatch.setattr(suffixes, "suffix_array", lambda text, *a: (sizes.append(len(text)), found(text, *a))[1])
+    for own, ranges in zip(want, suffixes.repeated_windows(group), strict=True):
+        flags = np.zeros(len(own), bool)
+        for a, b in ranges:
+            flags[a:b] = True
+        assert flags.tolist() == own
+    assert max(sizes) < 60_000 < sum(map(len, texts))
+
+
 def test_a_common_phrase_moves_few_spans(spark):
     rng = random.Random(9)
     other = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
