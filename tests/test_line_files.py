@@ -56,3 +56,19 @@ def test_files_are_written_in_order_under_their_names(spark, workdir):
     back = read_line_files(spark, workdir, relative=True).orderBy("path", "offset").select("path", "line").collect()
     assert [tuple(r) for r in back] == sorted(((p, line) for p, _, line in rows), key=lambda r: r[0])
     assert sum(r.bytes for r in written.values()) == sum(len(line.encode()) + 1 for *_, line in rows)
+
+
+def test_lines_delivered_twice_are_written_once(spark, workdir):
+    rows = [(f"/made/up/{k % 3}.txt", 10 * k, f"line {k} é" * (k % 2)) for k in range(300)]
+    table = spark.createDataFrame(rows + rows[:120], "path string, offset long, line string").repartition(5)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # files go on from batch to batch
+    try:
+        written = {r.path: r for r in write_line_files(table, workdir).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    for path in {r[0] for r in rows}:
+        want = "".join(f"{line}\n" for p, _, line in rows if p == path).encode()
+        with open(written[path].file, "rb") as file:
+            assert file.read() == want
+        assert (written[path].lines, written[path].bytes) == (100, len(want))
