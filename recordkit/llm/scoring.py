@@ -44,8 +44,8 @@ PIECE = 512
 # Chunks whose pieces a task trains with at once, and rounds after which copies are averaged.
 CHUNKS_PER_COPY = 8
 ROUNDS = 4
-# Words whose subwords a worker keeps, and words encoded as one text.
-CACHED_WORDS = 1_500_000
+# Words whose subwords a worker keeps, unless one chunk has more, and words encoded as one text.
+CACHED_WORDS = 400_000
 TOGETHER = 20_000
 # The letter that stands for a space in the vocabulary.
 SPACE = "\u0120"
@@ -98,7 +98,7 @@ class KnownWords:
 
     def subwords(self, words: list[str]) -> Subwords:
         """Token ids of ``words``, numbered in their order."""
-        if len(self.codes) > CACHED_WORDS:
+        if len(self.codes) + len(words) > CACHED_WORDS:
             self._forget()
         self._learn([w for w in words if w not in self.codes])
         own = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))

@@ -53,6 +53,16 @@ def test_scores_without_rows_or_training_texts(spark):
     assert scoring.score_texts(docs.where("false")).count() == 0
 
 
+def test_a_worker_keeps_no_more_words_than_allowed(monkeypatch):
+    monkeypatch.setattr(scoring, "CACHED_WORDS", 100)
+    known = scoring.KnownWords(os.path.join(os.environ["TOKENIZER_DIR"], scoring.BYTE_VOCABULARY))
+    first = [f"one{k}" for k in range(80)]
+    ids = known.subwords(first).ids.tolist()
+    known.subwords([f"two{k}" for k in range(80)])
+    assert len(known.codes) == 80
+    assert known.subwords(first).ids.tolist() == ids
+
+
 def test_every_training_text_is_learned_from():
     parts = scoring.Subwords(np.arange(3000, dtype=np.int32), np.ones(3000, np.int64), 3000)
     bounds = np.array([0, 1, 1, 600_000, 601_000])
