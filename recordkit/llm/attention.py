@@ -28,6 +28,8 @@ RATE = 0.02
 ANY = 0.001
 # Blocks scored at once, so that they fit the processor's cache.
 BATCH = 256
+# The same for training.
+LEARNED = 512
 # Steps in a round of training, unless one would take more than the most blocks, and the least for a step.
 STEPS = 150
 LEAST, MOST = 128, 4096
@@ -49,9 +51,10 @@ class Vocabulary:
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
         n, c, m = self.known + 1, self.classes, self.members
-        return {"query": (n, HEAD), "key": (n, HEAD), "value": (n, HEAD), "last": (n, HIDDEN),
-                "before": (n, HIDDEN), "mix": (HEAD, HIDDEN), "distance": (CONTEXT + 1,),
-                "class": (HIDDEN, c), "class_bias": (c,), "member": (c, HIDDEN, m), "member_bias": (c, m)}
+        # What a token brings as one that is seen (key and value) and as the last one (query and state) lies together.
+        return {"seen": (n, 2 * HEAD), "own": (n, HEAD + HIDDEN), "before": (n, HIDDEN), "mix": (HEAD, HIDDEN),
+                "distance": (CONTEXT + 1,), "class": (HIDDEN, c), "class_bias": (c,),
+                "member": (c, HIDDEN, m), "member_bias": (c, m)}
 
     def weights(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a model's vector by name."""
@@ -64,9 +67,12 @@ class Vocabulary:
 
     def initial(self) -> np.ndarray:
         """A model that predicts tokens by their frequency."""
-        size = sum(int(np.prod(s)) for s in self.shapes().values())
-        vector = (np.random.default_rng(1).standard_normal(size) * 0.1).astype(np.float32)
-        weights = self.weights(vector)
+        vector = np.zeros(sum(int(np.prod(s)) for s in self.shapes().values()), np.float32)
+        weights, draw = self.weights(vector), np.random.default_rng(1)
+        seen, own = weights["seen"], weights["own"]
+        for part in (own[:, :HEAD], seen[:, :HEAD], seen[:, HEAD:], own[:, HEAD:], weights["before"], weights["mix"],
+                     weights["distance"], weights["class"], weights["class_bias"], weights["member"]):
+            part[:] = draw.standard_normal(part.shape) * 0.1
         every = np.full(self.classes * self.members, 1e-6)
         every[:len(self.counts)] = self.counts + 0.5
         every = every.reshape(self.classes, self.members)
@@ -119,7 +125,8 @@ def log_probabilities(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream
     w = vocabulary.weights(vector)
     n, tail = stream.blocks, BLOCK + CONTEXT
     # The mean over values is mixed into the hidden state; mixing the values first saves a step per token.
-    both = np.concatenate([w["key"], w["value"] @ w["mix"], np.ones((len(w["key"]), 1), np.float32)], axis=1)
+    key, value, query, state = w["seen"][:, :HEAD], w["seen"][:, HEAD:], w["own"][:, :HEAD], w["own"][:, HEAD:]
+    both = np.concatenate([key, value @ w["mix"], np.ones((len(key), 1), np.float32)], axis=1)
     ones = np.ones(max(vocabulary.classes, vocabulary.members), np.float32)  # sums as products are faster
     hidden = np.empty((n * BLOCK, HIDDEN), np.float32)
     found = np.empty(n * BLOCK, np.float32)
@@ -132,12 +139,12 @@ def log_probabilities(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream
         seen = np.lib.stride_tricks.as_strided(
             seen, (b - a, tail, seen.shape[1]), (BLOCK * step, step, seen.itemsize))
         last = stream.last[a * BLOCK + CONTEXT:b * BLOCK + CONTEXT]
-        scores = _scores(w["query"][last].reshape(b - a, BLOCK, HEAD), seen[:, :, :HEAD], w["distance"],
+        scores = _scores(query[last].reshape(b - a, BLOCK, HEAD), seen[:, :, :HEAD], w["distance"],
                          stream, np.arange(a, b))
         mean = (scores @ seen[:, :, HEAD:]).reshape(-1, HIDDEN + 1)
         h = hidden[rows]
         np.divide(mean[:, :HIDDEN], mean[:, HIDDEN:], out=h)
-        h += w["last"][last]
+        h += state[last]
         h += w["before"][stream.before[rows]]
         np.tanh(h, out=h)
         odds = h @ w["class"]
@@ -161,70 +168,98 @@ def log_probabilities(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream
     return np.log(found, out=found)
 
 
-def gradient(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream, at: np.ndarray
-             ) -> tuple[float, np.ndarray]:
-    """Loss per token of the blocks ``at`` (their negative log-probability), and its gradient."""
-    w = vocabulary.weights(vector)
-    slope = np.zeros_like(vector)
-    g = vocabulary.weights(slope)
+def _add(total: np.ndarray, tokens: np.ndarray, values: np.ndarray) -> None:
+    """Adds each row of ``values`` to the row of its token."""
+    tokens = tokens.ravel()
+    if len(total) <= 1 << 16:  # numbers of 16 bits are sorted in linear time
+        tokens = tokens.astype(np.uint16)
+    order = np.argsort(tokens, kind="stable")
+    own = tokens[order]
+    first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+    total[own[first]] += np.add.reduceat(values.reshape(-1, values.shape[-1]).take(order, 0), first)
+
+
+def _wrong(odds: np.ndarray, right: np.ndarray, counted: np.ndarray) -> float:
+    """Turns odds into probabilities less the right answer, in place; returns the loss."""
+    np.exp(odds, out=odds)
+    k = np.arange(len(right))
+    share = counted / (odds @ np.ones(odds.shape[1], np.float32))  # sums as products are faster
+    loss = -np.log(odds[k, right] * share + (1 - counted)).sum()
+    odds *= share[:, None]
+    odds[k, right] -= counted
+    return float(loss)
+
+
+def _add_slopes(vocabulary: Vocabulary, w: dict[str, np.ndarray], g: dict[str, np.ndarray], stream: Stream,
+                at: np.ndarray) -> tuple[float, int]:
+    """Adds the slopes of the blocks ``at`` to ``g``; returns their loss and how many tokens they have."""
     here = at[:, None] * BLOCK + np.arange(BLOCK)
     window = stream.last[at[:, None] * BLOCK + np.arange(BLOCK + CONTEXT)]
-    last, before = stream.last[here + CONTEXT], stream.before[here]
-    query, key, value = w["query"][last], w["key"][window], w["value"][window]
+    last, before = window[:, CONTEXT:], stream.before[here]
+    seen, own = w["seen"].take(window, 0), w["own"].take(last, 0)
+    key, value, query = seen[:, :, :HEAD], seen[:, :, HEAD:], own[:, :, :HEAD]
     look = _scores(query, key, w["distance"], stream, at)
     look /= look.sum(2, keepdims=True)
-    mean = look @ value
-    hidden = np.tanh(w["last"][last] + w["before"][before] + mean @ w["mix"]).reshape(-1, HIDDEN)
-    real = (here < stream.size).ravel()
+    mean = (look @ value).reshape(-1, HEAD)
+    hidden = mean @ w["mix"]
+    hidden += own[:, :, HEAD:].reshape(-1, HIDDEN)
+    hidden += w["before"].take(before.ravel(), 0)
+    np.tanh(hidden, out=hidden)
+    real = (here < stream.size).ravel().astype(np.float32)
     group, member = np.divmod(stream.target[here].ravel(), vocabulary.members)
 
-    def wrong(odds: np.ndarray, right: np.ndarray, counted: np.ndarray) -> float:
-        """Turns odds into probabilities less the right answer, in place."""
-        np.exp(odds, out=odds)
-        odds /= odds.sum(1, keepdims=True)
-        k = np.arange(len(right))
-        loss = -np.log(odds[k, right])[counted].sum()
-        odds[k, right] -= 1
-        odds[~counted] = 0
-        return float(loss)
-
-    loss, back = 0.0, np.empty_like(hidden)
-    for a in range(0, len(hidden), BATCH * BLOCK):
-        own = slice(a, a + BATCH * BLOCK)
-        odds = hidden[own] @ w["class"]
-        odds += w["class_bias"]
-        loss += wrong(odds, group[own], real[own])
-        g["class"] += hidden[own].T @ odds
-        g["class_bias"] += odds.sum(0)
-        back[own] = odds @ w["class"].T
-    by_group = np.argsort(group, kind="stable")
-    for own in np.split(by_group, np.flatnonzero(np.diff(group[by_group])) + 1):
-        c = group[own[0]]
-        odds = hidden[own] @ w["member"][c] + w["member_bias"][c]
-        loss += wrong(odds, member[own], real[own])
-        g["member"][c], g["member_bias"][c] = hidden[own].T @ odds, odds.sum(0)
-        back[own] += odds @ w["member"][c].T
-    back *= 1 - hidden * hidden
-
-    def add(name: str, tokens: np.ndarray, values: np.ndarray) -> None:
-        order = np.argsort(tokens.ravel(), kind="stable")
-        own = tokens.ravel()[order]
-        first = np.flatnonzero(np.diff(own, prepend=-1))
-        g[name][own[first]] += np.add.reduceat(values.reshape(-1, values.shape[-1])[order], first)
-
-    add("last", last, back)
-    add("before", before, back)
-    g["mix"][:] = mean.reshape(-1, HEAD).T @ back
-    mean = back.reshape(len(at), BLOCK, HIDDEN) @ w["mix"].T
-    add("value", window, look.transpose(0, 2, 1) @ mean)
+    odds = hidden @ w["class"]
+    odds += w["class_bias"]
+    loss = _wrong(odds, group, real)
+    g["class"] += hidden.T @ odds
+    g["class_bias"] += np.ones(len(odds), np.float32) @ odds
+    back = odds @ w["class"].T
+    # By class, so that the members of one are compared at once.
+    by_group = np.argsort(group.astype(np.int16 if vocabulary.classes < 1 << 15 else np.int32), kind="stable")
+    bounds = np.searchsorted(group[by_group], np.arange(vocabulary.classes + 1)).tolist()
+    grouped, member, counted = hidden.take(by_group, 0), member[by_group], real[by_group]
+    returned = np.empty_like(grouped)
+    for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+        if a < b:
+            odds = grouped[a:b] @ w["member"][c]
+            odds += w["member_bias"][c]
+            loss += _wrong(odds, member[a:b], counted[a:b])
+            g["member"][c] += grouped[a:b].T @ odds
+            g["member_bias"][c] += odds.sum(0)
+            np.matmul(odds, w["member"][c].T, out=returned[a:b])
+    back[by_group] += returned
+    hidden *= hidden
+    back *= np.subtract(1, hidden, out=hidden)
+
+    _add(g["before"], before, back)
+    g["mix"] += mean.T @ back
+    mean = (back @ w["mix"].T).reshape(len(at), BLOCK, HEAD)
     change = mean @ value.transpose(0, 2, 1)
-    change = look * (change - (change * look).sum(2, keepdims=True))
-    add("query", last, change @ key)
-    add("key", window, change.transpose(0, 2, 1) @ query)
+    change -= (change * look).sum(2, keepdims=True)
+    change *= look
+    slopes = np.empty_like(seen)
+    np.matmul(change.transpose(0, 2, 1), query, out=slopes[:, :, :HEAD])
+    np.matmul(look.transpose(0, 2, 1), mean, out=slopes[:, :, HEAD:])
+    _add(g["seen"], window, slopes)
+    slopes = np.empty_like(own)
+    np.matmul(change, key, out=slopes[:, :, :HEAD])
+    slopes[:, :, HEAD:] = back.reshape(len(at), BLOCK, HIDDEN)
+    _add(g["own"], last, slopes)
     np.add.at(g["distance"], _DISTANCE[_VISIBLE], change.sum(0)[_VISIBLE])
-    n = max(1, int(real.sum()))
-    slope /= n
-    return loss / n, slope
+    return loss, int(real.sum())
+
+
+def gradient(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream, at: np.ndarray
+             ) -> tuple[float, np.ndarray]:
+    """Loss per token of the blocks ``at`` (their negative log-probability), and its gradient."""
+    slope = np.zeros_like(vector)
+    w, g = vocabulary.weights(vector), vocabulary.weights(slope)
+    loss, n = 0.0, 0
+    for a in range(0, len(at), LEARNED):
+        more, tokens = _add_slopes(vocabulary, w, g, stream, at[a:a + LEARNED])
+        loss, n = loss + more, n + tokens
+    slope /= max(1, n)
+    return loss / max(1, n), slope
 
 
 def trained(vocabulary: Vocabulary, vector: np.ndarray, stream: Stream, done: int, rounds: int, seed: int

@@ -7,7 +7,8 @@ word frequencies, with one added to every count.
 
 Each task reads its texts in *chunks* of bounded size. A chunk has its different
 words, each with its number in the chunk, its subwords and how often the training
-texts have it; the texts become lists of these numbers. Word counts are added up by
+texts have it; the texts become lists of these numbers. Only these are kept, packed,
+and everything else is made of them where it is needed. Word counts are added up by
 Spark, and every chunk gets back those of its own words. All training texts, in pieces,
 go to the training of the attention model: tasks improve the model at the same time,
 with another part of their chunks' pieces in every round, and their results are
@@ -29,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordkit.llm.attention import Stream, Vocabulary, log_probabilities, trained
@@ -98,9 +99,11 @@ class KnownWords:
 
     def subwords(self, words: list[str]) -> Subwords:
         """Token ids of ``words``, numbered in their order."""
-        if len(self.codes) + len(words) > CACHED_WORDS:
+        new = [w for w in words if w not in self.codes]
+        if len(self.codes) + len(new) > CACHED_WORDS:
             self._forget()
-        self._learn([w for w in words if w not in self.codes])
+            new = words
+        self._learn(new)
         own = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
         return Subwords(self.ids, self.sizes, self.end).only(own)
 
@@ -127,8 +130,8 @@ class Chunk:
         self.rows.append(batch.select(["doc_id", "held_out"]))
         self.size += batch.column("text").nbytes
 
-    def finished(self, number: int, path: str) -> Iterator[pa.RecordBatch]:
-        """The chunk's texts, and a row with its words, their subwords and training pieces."""
+    def finished(self, number: int, path: str) -> pa.RecordBatch:
+        """A row with the chunk's texts, and its words and their subwords."""
         written = pa.chunked_array(self.words).combine_chunks().dictionary_encode()
         words = pc.ascii_lower(written.dictionary).dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int32)[written.indices.to_numpy()]
@@ -140,21 +143,28 @@ class Chunk:
         counts = np.bincount(parts.ids, np.repeat(times, parts.sizes), minlength=parts.end + 1).astype(np.int64)
         counts[parts.end] = learned.sum()
         used = np.flatnonzero(counts)
-
-        bounds = np.concatenate([[0], np.cumsum(lengths)])
-        texts = [codes[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(texts), number)), *(rows[c].combine_chunks() for c in ("doc_id", "held_out")),
-             pa.array(texts, pa.binary()), *(pa.nulls(len(texts), t) for t in _CHUNK.types[4:])], schema=_CHUNK)
         own = pa.StructArray.from_arrays(
             [words.dictionary.cast(pa.string()), pa.array(np.arange(len(times)), pa.int32()), pa.array(times)],
             ["word", "code", "n"])
         tokens = pa.StructArray.from_arrays([pa.array(used), pa.array(counts[used])], ["token", "n"])
-        pieces = _pieces(parts, codes, bounds, np.flatnonzero(learned), number)
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), *(pa.nulls(1, t) for t in _CHUNK.types[1:4]), pa.array([parts.packed()]),
-             one(own), one(tokens), one(pa.array(pieces, pa.binary()))], schema=_CHUNK)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), *(one(rows[c].combine_chunks()) for c in ("doc_id", "held_out")),
+             *(pa.array([packed(x)], pa.binary()) for x in (lengths, codes, parts.values())), one(own), one(tokens)],
+            schema=_CHUNK)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed. Their first bytes lie together, then their second ones, as these are alike."""
+    planes = np.ascontiguousarray(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers of :func:`packed`."""
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
 
 
 class Subwords:
@@ -174,12 +184,12 @@ class Subwords:
         """The same for some of the words, numbered anew."""
         return Subwords(self._of(words)[0], self.sizes[words], self.end)
 
-    def packed(self) -> bytes:
-        return np.concatenate([[len(self.sizes), self.end], self.sizes, self.ids]).astype(np.int32).tobytes()
+    def values(self) -> np.ndarray:
+        """All of it as numbers in a row."""
+        return np.concatenate([[len(self.sizes), self.end], self.sizes, self.ids])
 
     @classmethod
-    def unpacked(cls, data: bytes) -> Subwords:
-        values = np.frombuffer(data, np.int32)
+    def of_values(cls, values: np.ndarray) -> Subwords:
         n, end = int(values[0]), int(values[1])
         return cls(values[n + 2:], values[2:n + 2].astype(np.int64), end)
 
@@ -192,13 +202,14 @@ class Subwords:
         return tokens, lengths + 1
 
 
-def _pieces(parts: Subwords, codes: np.ndarray, bounds: np.ndarray, learned: np.ndarray, seed: int) -> list[bytes]:
-    """The tokens of all training texts, in pieces and in random order."""
+def _pieces(parts: Subwords, codes: np.ndarray, bounds: np.ndarray, learned: np.ndarray, seed: int,
+            done: int = 0, rounds: int = 1) -> list[bytes]:
+    """The tokens of all training texts, in pieces and in random order; with ``rounds``, those of one round."""
     n = -(-np.maximum(np.diff(bounds)[learned], 1) // PIECE)
     text = np.repeat(learned, n)
     part = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
     pieces = []
-    for k in np.random.default_rng(seed).permutation(len(text)).tolist():
+    for k in np.random.default_rng(seed).permutation(len(text))[done::rounds].tolist():
         first = bounds[text[k]] + part[k] * PIECE
         last = min(first + PIECE, bounds[text[k] + 1])
         tokens, _ = parts.texts(codes[first:last], np.array([0, last - first]))
@@ -208,18 +219,24 @@ def _pieces(parts: Subwords, codes: np.ndarray, bounds: np.ndarray, learned: np.
 
 
 _CHUNK = pa.schema([
-    ("chunk", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary()),
-    ("subwords", pa.binary()),
+    ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
+    ("lengths", pa.binary()), ("codes", pa.binary()), ("subwords", pa.binary()),
     ("words", pa.list_(pa.struct([("word", pa.string()), ("code", pa.int32()), ("n", pa.int64())]))),
-    ("tokens", pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64())]))),
-    ("pieces", pa.list_(pa.binary()))])
-_CHUNK_SQL = ("chunk bigint, doc_id bigint, held_out boolean, codes binary, subwords binary, "
-              "words array<struct<word: string, code: int, n: bigint>>, "
-              "tokens array<struct<token: bigint, n: bigint>>, pieces array<binary>")
+    ("tokens", pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64())])))])
+_CHUNK_SQL = ("chunk bigint, doc_ids array<bigint>, held_out array<boolean>, lengths binary, codes binary, "
+              "subwords binary, words array<struct<word: string, code: int, n: bigint>>, "
+              "tokens array<struct<token: bigint, n: bigint>>")
+
+
+def _texts(chunk: dict[str, pa.Scalar]) -> tuple[Subwords, np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's subwords, its texts as ``codes`` between ``bounds``, and which ones are held out."""
+    lengths, codes, parts = (unpacked(chunk[c].as_py()) for c in ("lengths", "codes", "subwords"))
+    held_out = chunk["held_out"].values.to_numpy(zero_copy_only=False).astype(bool)
+    return Subwords.of_values(parts), codes, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), held_out
 
 
 def text_chunks(docs: DataFrame, path: str) -> DataFrame:
-    """A stored table of texts as numbers of words and, in rows of their own, of each chunk's words."""
+    """A stored table of chunks: texts as numbers of words, and these words."""
     size = CHUNK_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,10 +244,10 @@ def text_chunks(docs: DataFrame, path: str) -> DataFrame:
         for part in (p for b in batches for p in text_slices(b, SLICE_BYTES)):
             chunk.add(part)
             if chunk.size >= size:
-                yield from chunk.finished(number, path)
+                yield chunk.finished(number, path)
                 number, chunk = number + 1, Chunk()
         if chunk.rows:
-            yield from chunk.finished(number, path)
+            yield chunk.finished(number, path)
 
     return stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "held_out").mapInArrow(
         run, _CHUNK_SQL), "text-chunks")
@@ -240,22 +257,29 @@ def _stream(vocabulary: Vocabulary, tokens: np.ndarray, lengths: np.ndarray, end
     return Stream(vocabulary.rank[tokens], lengths, int(vocabulary.rank[end]), vocabulary.known)
 
 
-def fit(heads: DataFrame, vocabulary: Vocabulary, end: int) -> np.ndarray:
-    """The attention model, trained on all pieces of all chunks.
+def fit(chunks: DataFrame, number: int, vocabulary: Vocabulary, end: int) -> np.ndarray:
+    """The attention model, trained on all pieces of all chunks, of which there are ``number``.
 
-    Every task that reads them trains a copy. The copies are averaged in groups of 16,
+    Every task that reads them trains a copy. There are as many copies as cores, or more
+    where one would get too many chunks. The copies are averaged in groups of 16,
     and these again, so no task holds more models than that however many chunks there are.
     """
-    context = heads.sparkSession.sparkContext
+    context = chunks.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
     rounds, together = ROUNDS, CHUNKS_PER_COPY
 
     def improve(start, done: int):
+        def pieces(chunk: dict[str, pa.Scalar]) -> list[np.ndarray]:
+            parts, codes, bounds, held_out = _texts(chunk)
+            own = _pieces(parts, codes, bounds, np.flatnonzero(~held_out), chunk["chunk"].as_py(), done, rounds)
+            return [np.frombuffer(x, np.int32) for x in own]
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, model, n = TaskContext.get().partitionId(), start.value, 0
-            chunks = (row for batch in batches for row in batch.column("pieces"))
-            while part := list(islice(chunks, together)):
-                texts = [np.frombuffer(x.as_buffer(), np.int32) for row in part for x in row.values]
+            found = (pieces({c: batch.column(c)[k] for c in batch.schema.names})
+                     for batch in batches for k in range(len(batch)))
+            while part := list(islice(found, together)):
+                texts = list(chain.from_iterable(part))
                 if texts:
                     stream = _stream(shared.value, np.concatenate(texts), np.array([len(x) for x in texts]), end)
                     model = trained(shared.value, model, stream, done, rounds, own + n)
@@ -274,10 +298,11 @@ def fit(heads: DataFrame, vocabulary: Vocabulary, end: int) -> np.ndarray:
                          "n": [int(n.sum())]})
 
     model = vocabulary.initial()
+    texts = chunks.select("chunk", "held_out", "lengths", "codes", "subwords").coalesce(
+        max(context.defaultParallelism, -(-number // together)))
     for k in range(rounds):
-        pieces = heads.select(F.filter("pieces", lambda _, i: i % rounds == k).alias("pieces"))
-        copies = pieces.rdd.getNumPartitions()
-        found = pieces.mapInArrow(improve(context.broadcast(model), k), "copy bigint, model binary, n bigint")
+        copies = texts.rdd.getNumPartitions()
+        found = texts.mapInArrow(improve(context.broadcast(model), k), "copy bigint, model binary, n bigint")
         while copies > 1:
             copies = -(-copies // 16)
             found = found.groupBy("copy").applyInArrow(average, "copy bigint, model binary, n bigint")
@@ -300,47 +325,43 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
     end, size = tokenizer(path).token_to_id("<|endoftext|>"), tokenizer(path).get_vocab_size()
     chunks = text_chunks(docs, path)
-    heads = chunks.where("words is not null")
-    tokens = heads.select(F.inline("tokens")).groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    tokens = chunks.select(F.inline("tokens")).groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size, np.int64)
     counts[tokens["token"].to_numpy()] = tokens["n"].to_numpy()
-    vocabulary, ends, parts = Vocabulary(counts), int(counts[end]), heads.count()
-    words = stored(heads.select(F.inline("words")).where("n > 0").groupBy("word").agg(F.sum("n").alias("count")),
-                   "word-counts")
-    whole = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    vocabulary, ends, parts = Vocabulary(counts), int(counts[end]), max(1, chunks.count())
+    # Each word comes once per chunk; its first chunk stands for it where different words are counted.
+    same = Window.partitionBy("word")
+    words = stored(chunks.select(F.col("chunk").alias("of"), F.inline("words")).select(
+        "of", "code", F.sum("n").over(same).alias("count"), (F.min("of").over(same) == F.col("of")).alias("first")),
+        "word-counts")
+    whole = words.where("first and count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, different = whole[0] + ends, whole[1] + (ends > 0)
     context = docs.sparkSession.sparkContext
-    model = context.broadcast((vocabulary, fit(heads, vocabulary, end) if ends else vocabulary.initial()))
+    model = context.broadcast((vocabulary, fit(chunks, parts, vocabulary, end) if ends else vocabulary.initial()))
 
     def score(own: pa.Table, counted: pa.Table) -> pa.Table:
         vocabulary, vector = model.value
-        head = pc.is_valid(own["subwords"])
-        subwords = Subwords.unpacked(own.filter(head)["subwords"][0].as_py())
-        rows = own.filter(pc.invert(head))
-        codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.int32)
-        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(rows["codes"]).to_numpy() // 4)])
+        chunk = {c: own[c][0] for c in own.column_names}
+        subwords, codes, bounds, held_out = _texts(chunk)
         times = np.zeros(len(subwords.sizes), np.int64)
         times[counted["code"].to_numpy()] = counted["count"].to_numpy()
         logs = np.log10((times + 1) / (total + different + 1))
         sums = lambda values, cuts: np.diff(np.concatenate([[0], np.cumsum(values)])[cuts])
         base = sums(logs[codes], bounds) + np.log10((ends + 1) / (total + different + 1))
         known = sums((times > 0)[codes], bounds) + (ends > 0)
-        scores, at = np.zeros(len(rows)), 0
-        while at < len(rows):
+        scores, at = np.zeros(len(held_out)), 0
+        while at < len(scores):
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + SCORED // 4, "right")) - 1)
             ids, lengths = subwords.texts(codes[bounds[at]:bounds[to]], bounds[at:to + 1])
             found = log_probabilities(vocabulary, vector, _stream(vocabulary, ids, lengths, subwords.end))
             scores[at:to] = sums(found.astype(np.float64), np.concatenate([[0], np.cumsum(lengths)])) / np.log(10)
             at = to
-        return pa.table([rows["doc_id"], rows["held_out"], pa.array(np.diff(bounds) + 1), pa.array(known),
-                         pa.array(np.full(len(rows), total)), pa.array(base), pa.array(scores)],
+        return pa.table([chunk["doc_ids"].values, pa.array(held_out), pa.array(np.diff(bounds) + 1), pa.array(known),
+                         pa.array(np.full(len(scores), total)), pa.array(base), pa.array(scores)],
                         names=[x.split()[0] for x in _SCORED.split(", ")])
 
-    counted = heads.select(F.col("chunk").alias("of"), F.inline("words")).drop("n").join(
-        words, "word").select("of", "code", "count")
-    parts = max(1, parts)
-    return chunks.select("chunk", "doc_id", "held_out", "codes", "subwords").repartition(parts, "chunk").groupBy(
-        "chunk").cogroup(counted.repartition(parts, "of").groupBy("of")).applyInArrow(score, _SCORED)
+    return chunks.drop("words", "tokens").repartition(parts, "chunk").groupBy("chunk").cogroup(
+        words.select("of", "code", "count").repartition(parts, "of").groupBy("of")).applyInArrow(score, _SCORED)
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

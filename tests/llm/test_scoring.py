@@ -72,6 +72,16 @@ def test_every_training_text_is_learned_from():
     assert len(tokens) == 600_000 + 3 and (tokens == 3000).sum() == 3
 
 
+def test_what_is_kept_of_texts_is_smaller_than_they_are(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(2000)]
+    rows = [(k, " ".join(rng.choices(words, k=1000)), False) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], scoring.BYTE_VOCABULARY)
+    files = [x.removeprefix("file:") for x in scoring.text_chunks(docs, path).inputFiles()]
+    assert sum(map(os.path.getsize, files)) < sum(len(t) for _, t, _ in rows) / 2
+
+
 def test_a_round_of_training_takes_every_block(monkeypatch):
     vocabulary = attention.Vocabulary(np.array([5, 3, 2]))
     stream = attention.Stream(np.zeros(5000, np.int32), np.array([5000]), 2, vocabulary.known)
